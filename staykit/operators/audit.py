@@ -160,3 +160,68 @@ def latest_updates_for(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     latest = latest_change(distinct_changes(changes).drop("changed_at", "received_at", "operation"),
                            order=("change_id",), columns=BOOKING_FIELD_NAMES)
     return latest.join(bookings.select("booking_id"), "booking_id", "left_semi")
+
+
+# --- SQL twins (DuckDB), used as independent checks of the functions above ---------------
+
+_DISTINCT_CHANGES = """dc AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) AS rn FROM booking_changes) WHERE rn = 1)"""
+
+_BOOKING_COLS = ", ".join(BOOKING_FIELD_NAMES)
+
+APPLY_BOOKING_CHANGES_SQL = f"""
+WITH {_DISTINCT_CHANGES},
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                     FROM dc) WHERE rn = 1)
+SELECT COALESCE(b.booking_id, l.booking_id) AS booking_id,
+       {", ".join(f"CASE WHEN l.booking_id IS NOT NULL AND (b.booking_id IS NULL OR l.changed_at > b.updated_at) THEN l.{c} ELSE b.{c} END AS {c}" for c in BOOKING_FIELD_NAMES)},
+       CASE WHEN b.booking_id IS NULL THEN l.booked_at ELSE b.created_at END AS created_at,
+       CASE WHEN l.booking_id IS NOT NULL AND (b.booking_id IS NULL OR l.changed_at > b.updated_at)
+            THEN l.changed_at ELSE b.updated_at END AS updated_at
+FROM bookings b FULL OUTER JOIN l ON l.booking_id = b.booking_id
+"""
+
+BOOKING_STATE_AS_OF_SQL = f"""
+WITH {_DISTINCT_CHANGES},
+c AS (
+  SELECT booking_id, booking_status, agreed_nightly_rate, check_in_date, check_out_date, cancelled_at,
+         updated_at AS state_time, 0 AS src, CAST(NULL AS BIGINT) AS change_id FROM bookings
+  UNION ALL
+  SELECT booking_id, booking_status, agreed_nightly_rate, check_in_date, check_out_date, cancelled_at,
+         changed_at, 1, change_id FROM dc WHERE changed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+SELECT booking_id, booking_status, agreed_nightly_rate, check_in_date, check_out_date, cancelled_at, state_time
+FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY state_time DESC, src DESC,
+                                   change_id DESC NULLS LAST) AS rn FROM c) WHERE rn = 1
+"""
+
+BOOKING_STATUS_HISTORY_FROM_CHANGES_SQL = f"""
+WITH {_DISTINCT_CHANGES},
+o AS (SELECT booking_id, change_id, changed_at, booking_status,
+             lag(booking_status) OVER (PARTITION BY booking_id ORDER BY changed_at, change_id) AS prev,
+             row_number() OVER (PARTITION BY booking_id ORDER BY changed_at, change_id) AS pos FROM dc)
+SELECT booking_id, CASE WHEN pos = 1 THEN NULL ELSE prev END AS previous_status, booking_status AS new_status,
+       changed_at, change_id, 'system' AS change_source, CAST(NULL AS VARCHAR) AS change_reason
+FROM o WHERE pos = 1 OR prev IS DISTINCT FROM booking_status
+"""
+
+STATUS_HISTORY_DIFF_SQL = f"""
+WITH a AS ({APPLY_BOOKING_CHANGES_SQL})
+SELECT a.booking_id, b.booking_status AS previous_status, a.booking_status AS new_status,
+       'system' AS change_source, CAST(NULL AS VARCHAR) AS change_reason
+FROM a LEFT JOIN bookings b ON b.booking_id = a.booking_id
+WHERE b.booking_id IS NULL OR b.booking_status IS DISTINCT FROM a.booking_status
+"""
+
+APPLY_UPDATES_SQL = f"""
+WITH {_DISTINCT_CHANGES},
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY change_id DESC) AS rn FROM dc)
+      WHERE rn = 1)
+SELECT b.booking_id,
+       CASE WHEN u.booking_id IS NULL THEN b.booking_status ELSE u.booking_status END AS booking_status,
+       CASE WHEN u.booking_id IS NULL THEN b.agreed_nightly_rate ELSE u.agreed_nightly_rate END AS agreed_nightly_rate,
+       CASE WHEN u.booking_id IS NULL THEN b.cancelled_at ELSE u.cancelled_at END AS cancelled_at,
+       CASE WHEN u.booking_id IS NULL THEN b.guest_id ELSE u.guest_id END AS guest_id,
+       b.created_at,
+       CASE WHEN u.booking_id IS NULL THEN b.updated_at ELSE TIMESTAMPTZ '2026-12-01 00:00:00+00' END AS updated_at
+FROM bookings b LEFT JOIN u ON u.booking_id = b.booking_id
+"""

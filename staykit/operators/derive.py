@@ -228,3 +228,111 @@ def derive_payment_ledger(bookings: DataFrame, tz=DEFAULT_ZONE) -> DataFrame:
 def payments_deduplicated(payments: DataFrame) -> DataFrame:
     """The payment ledger with rows delivered twice (identical in every column) once."""
     return payments.distinct()
+
+
+# --- SQL twins (DuckDB), used as independent checks of the functions above ---------------
+
+_AMS_MIDNIGHT = "timezone('Europe/Amsterdam', CAST({d} AS TIMESTAMP))"
+_TAIL = "replace(booking_reference, 'BKG-', '')"
+_REV = "(check_out_date - check_in_date) * agreed_nightly_rate"
+
+EXPAND_ROOM_INVENTORY_SQL = """
+WITH t AS (SELECT property_id, room_type_id,
+                  row_number() OVER (PARTITION BY property_id ORDER BY room_type_code, room_type_id) AS r
+           FROM room_types),
+n AS (SELECT property_id, room_type_id, (r - 1) * 12 + k AS n FROM t, range(1, 13) s(k))
+SELECT property_id, room_type_id, CAST(100 + n AS VARCHAR) AS room_number,
+       CAST((n - 1) // 10 + 1 AS SMALLINT) AS floor_number
+FROM n
+"""
+
+EXPAND_RECURRING_SLOTS_SQL = """
+WITH r AS (SELECT room_id, CAST(CAST(regexp_extract(room_number, '(\\d+)$', 1) AS HUGEINT) % 7 AS INTEGER) AS o
+           FROM rooms WHERE regexp_extract(room_number, '(\\d+)$', 1) <> '')
+SELECT room_id, CAST(i AS INTEGER) AS slot_index, CAST(DATE '2023-01-01' + CAST(i * 7 + o AS INTEGER) AS DATE) AS slot_date
+FROM r, range(0, 156) s(i)
+"""
+
+ASSIGN_REFERENCES_SQL = """
+SELECT booking_id, CAST(n AS BIGINT) AS seq_no,
+       'BKG-' || CASE WHEN length(CAST(n AS VARCHAR)) >= 7 THEN CAST(n AS VARCHAR) ELSE lpad(CAST(n AS VARCHAR), 7, '0') END
+         AS new_reference
+FROM (SELECT booking_id, row_number() OVER (ORDER BY check_in_date, room_id, booking_id) AS n FROM bookings)
+"""
+
+SEASONAL_RATES_SQL = """
+WITH s AS (
+  SELECT b.booking_id, t.base_nightly_rate,
+         CAST(CASE WHEN month(b.check_in_date) IN (6, 7, 8) THEN 1.18
+                   WHEN month(b.check_in_date) IN (4, 5, 9, 10) THEN 1.00 ELSE 0.82 END AS DECIMAL(3,2)) AS f
+  FROM bookings b JOIN rooms r ON r.room_id = b.room_id JOIN room_types t ON t.room_type_id = r.room_type_id)
+SELECT booking_id, f AS season_factor,
+       CAST(round(base_nightly_rate * (f + CAST((booking_id % 15) AS DECIMAL(4,0)) * 0.01), 2) AS DECIMAL(12,2))
+         AS seasonal_rate
+FROM s
+"""
+
+ASSIGN_BY_HASH_SQL = """
+WITH h AS (
+  SELECT booking_id, CAST(CAST(('0x' || substr(md5(booking_reference), 1, 8)) AS UBIGINT) % 100 AS INTEGER) AS bucket,
+         CASE WHEN month(check_in_date) IN (6, 7, 8) THEN 'peak'
+              WHEN month(check_in_date) IN (4, 5, 9, 10) THEN 'shoulder' ELSE 'low' END AS season
+  FROM bookings)
+SELECT booking_id, bucket,
+       CASE WHEN bucket < CASE season WHEN 'peak' THEN 82 WHEN 'shoulder' THEN 68 ELSE 55 END THEN 'checked_out'
+            WHEN bucket < CASE season WHEN 'peak' THEN 94 WHEN 'shoulder' THEN 88 ELSE 82 END THEN 'cancelled'
+            ELSE 'no_show' END AS label
+FROM h
+"""
+
+LOCAL_MIDNIGHT_SQL = """
+SELECT booking_id, CAST(check_in_date - 14 AS DATE) AS local_date,
+       timezone('Europe/Amsterdam', CAST(CAST(check_in_date - 14 AS DATE) AS TIMESTAMP)) AS midnight_at
+FROM bookings
+"""
+
+PAYMENT_SCHEDULE_SQL = f"""
+SELECT booking_id, 'PAY-DEPOSIT-' || {_TAIL} AS payment_reference, 'deposit' AS payment_type,
+       'credit_card' AS payment_method, 'captured' AS payment_status,
+       CAST(round({_REV} * 0.25, 2) AS DECIMAL(12,2)) AS amount, booked_at + INTERVAL 1 HOUR AS processed_at
+FROM bookings WHERE booking_status = 'checked_out'
+UNION ALL
+SELECT booking_id, 'PAY-BALANCE-' || {_TAIL}, 'balance', 'credit_card', 'captured',
+       CAST(round({_REV} * 0.75, 2) AS DECIMAL(12,2)), {_AMS_MIDNIGHT.format(d='check_in_date')}
+FROM bookings WHERE booking_status = 'checked_out'
+"""
+
+CANCELLATION_DEPOSITS_SQL = f"""
+SELECT booking_id, 'PAY-DEPOSIT-' || {_TAIL} AS payment_reference, 'deposit' AS payment_type,
+       'captured' AS payment_status, 'credit_card' AS payment_method,
+       CAST(round({_REV} * 0.25, 2) AS DECIMAL(12,2)) AS amount, booked_at + INTERVAL 1 HOUR AS processed_at
+FROM bookings WHERE booking_status = 'cancelled'
+"""
+
+REFUND_EVENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT booking_id, processed_at, payment_id, amount FROM payments
+           WHERE payment_type = 'deposit' AND payment_status = 'captured'),
+e AS (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY processed_at NULLS FIRST, payment_id) AS rn FROM d),
+r AS (SELECT b.booking_id, 'PAY-REFUND-' || replace(b.booking_reference, 'BKG-', '') AS payment_reference, e.amount,
+             b.cancelled_at + INTERVAL 1 HOUR AS processed_at, e.payment_id AS related_payment_id,
+             'refund' AS payment_type, 'refunded' AS payment_status
+      FROM bookings b JOIN e ON e.booking_id = b.booking_id AND e.rn = 1
+      WHERE b.booking_status = 'cancelled' AND b.cancelled_at IS NOT NULL)
+SELECT * FROM r WHERE payment_reference NOT IN (SELECT payment_reference FROM payments WHERE payment_reference IS NOT NULL)
+"""
+
+DERIVE_PAYMENT_LEDGER_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS related_reference FROM ({PAYMENT_SCHEDULE_SQL})
+UNION ALL
+SELECT booking_id, payment_reference, payment_type, payment_method, payment_status, amount, processed_at,
+       CAST(NULL AS VARCHAR) FROM ({CANCELLATION_DEPOSITS_SQL})
+UNION ALL
+SELECT booking_id, 'PAY-REFUND-' || {_TAIL}, 'refund', 'credit_card', 'refunded',
+       CAST(round({_REV} * 0.25, 2) AS DECIMAL(12,2)), cancelled_at + INTERVAL 1 HOUR, 'PAY-DEPOSIT-' || {_TAIL}
+FROM bookings WHERE booking_status = 'cancelled' AND cancelled_at IS NOT NULL
+"""
+
+PAYMENTS_DEDUPLICATED_SQL = """
+SELECT payment_id, booking_id, payment_reference, payment_type, payment_status, amount, processed_at
+FROM (SELECT DISTINCT * FROM payments)
+"""

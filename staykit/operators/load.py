@@ -101,3 +101,34 @@ def insert_ignore(target: DataFrame, incoming: DataFrame, key: list[str], order_
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
     fresh = first_per_key(incoming.filter(present), key, order_by)
     return fresh.join(target.select(*key).distinct(), key, "left_anti")
+
+
+# --- SQL twins (DuckDB), used as independent checks of the functions above ---------------
+
+DERIVE_STAY_COLUMNS_SQL = """
+SELECT booking_id, CAST(check_out_date - check_in_date AS INTEGER) AS stay_nights,
+       CAST((check_out_date - check_in_date) * agreed_nightly_rate AS DECIMAL(12,2)) AS room_revenue_amount
+FROM bookings
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT guest_id, guest_reference,
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-'
+         || substr(h, 21, 12) AS surrogate_id
+FROM (SELECT guest_id, guest_reference, md5('guests|' || guest_reference) AS h FROM guests)
+"""
+
+CONFORM_BOOKING_CHANGES_SQL = """
+SELECT change_id, received_at, operation, booking_id, booking_reference, booking_status, adults_count,
+       children_count, currency_code, agreed_nightly_rate, booked_at
+FROM booking_changes
+"""
+
+INSERT_IGNORE_BOOKINGS_SQL = """
+WITH inc AS (SELECT *, row_number() OVER (PARTITION BY booking_reference ORDER BY change_id, received_at) AS rn
+             FROM booking_changes WHERE operation = 'insert' AND booking_reference IS NOT NULL)
+SELECT booking_id, booking_reference, booking_status, check_in_date, check_out_date FROM bookings
+UNION ALL
+SELECT booking_id, booking_reference, booking_status, check_in_date, check_out_date FROM inc
+WHERE rn = 1 AND booking_reference NOT IN (SELECT booking_reference FROM bookings WHERE booking_reference IS NOT NULL)
+"""

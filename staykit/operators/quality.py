@@ -123,3 +123,64 @@ def quality_report(bookings: DataFrame, payments: DataFrame) -> DataFrame:
         frame = frame.select(F.lit(name).alias("test_name"), F.col("failed_rows").cast("long"))
         out = frame if out is None else out.unionByName(frame)
     return out
+
+
+# --- SQL twins (DuckDB), used as independent checks of the functions above ---------------
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH cap AS (SELECT booking_id, SUM(amount) AS captured FROM payments WHERE payment_status = 'captured'
+             GROUP BY booking_id),
+done AS (SELECT booking_id, CAST((check_out_date - check_in_date) * agreed_nightly_rate AS DECIMAL(22,2)) AS room_revenue
+         FROM bookings WHERE booking_status = 'checked_out')
+SELECT d.booking_id, d.room_revenue, CAST(COALESCE(c.captured, 0) AS DECIMAL(22,2)) AS captured_amount,
+       CAST(COALESCE(c.captured, 0) - d.room_revenue AS DECIMAL(23,2)) AS difference
+FROM done d LEFT JOIN cap c ON c.booking_id = d.booking_id
+WHERE COALESCE(c.captured, 0) <> d.room_revenue
+"""
+
+MISSING_REFUNDS_SQL = """
+SELECT b.booking_id, b.booking_reference FROM bookings b
+WHERE b.booking_status = 'cancelled' AND NOT EXISTS (
+  SELECT 1 FROM payments p WHERE p.booking_id = b.booking_id AND p.payment_type = 'refund'
+    AND p.payment_status = 'refunded')
+"""
+
+_ACTIVE = """active AS (SELECT booking_id, room_id, check_in_date, check_out_date FROM bookings
+  WHERE booking_status NOT IN ('cancelled', 'no_show') AND check_out_date > check_in_date)"""
+
+OVERLAPPING_STAYS_SQL = f"""
+WITH {_ACTIVE}
+SELECT a.room_id, a.booking_id AS booking_id_a, b.booking_id AS booking_id_b,
+       CAST(least(a.check_out_date, b.check_out_date) - greatest(a.check_in_date, b.check_in_date) AS INTEGER)
+         AS overlap_nights
+FROM active a JOIN active b ON a.room_id = b.room_id AND a.booking_id < b.booking_id
+ AND a.check_in_date < b.check_out_date AND b.check_in_date < a.check_out_date
+"""
+
+OVERLAP_PAIR_COUNT_BY_ROOM_SQL = f"""
+WITH pairs AS ({OVERLAPPING_STAYS_SQL}),
+ids AS (SELECT room_id, booking_id_a AS id FROM pairs UNION SELECT room_id, booking_id_b FROM pairs)
+SELECT p.room_id, CAST(p.n AS BIGINT) AS overlapping_pairs, CAST(i.k AS BIGINT) AS bookings_involved
+FROM (SELECT room_id, COUNT(*) AS n FROM pairs GROUP BY room_id) p
+JOIN (SELECT room_id, COUNT(*) AS k FROM ids GROUP BY room_id) i ON i.room_id = p.room_id
+"""
+
+UNLINKED_REFUNDS_SQL = """
+WITH r AS (SELECT DISTINCT payment_id, booking_id, amount, related_payment_id FROM payments
+           WHERE payment_type = 'refund'),
+o AS (SELECT DISTINCT payment_id, booking_id, amount FROM payments),
+j AS (SELECT r.payment_id, r.booking_id,
+        CASE WHEN r.related_payment_id IS NULL THEN 'no_link'
+             WHEN o.payment_id IS NULL THEN 'missing_original'
+             WHEN o.booking_id IS DISTINCT FROM r.booking_id THEN 'other_booking'
+             WHEN r.amount > o.amount THEN 'exceeds_original' END AS reason
+      FROM r LEFT JOIN o ON o.payment_id = r.related_payment_id)
+SELECT DISTINCT payment_id, booking_id, reason FROM j WHERE reason IS NOT NULL
+"""
+
+RUN_QUALITY_CHECKS_SQL = f"""
+SELECT 'completed_booking_payment_reconciliation' AS test_name,
+       CAST((SELECT COUNT(*) FROM ({PAYMENT_RECONCILIATION_SQL})) AS BIGINT) AS failed_rows
+UNION ALL SELECT 'cancelled_booking_refund_exists', CAST((SELECT COUNT(*) FROM ({MISSING_REFUNDS_SQL})) AS BIGINT)
+UNION ALL SELECT 'active_room_stay_overlap', CAST((SELECT COUNT(*) FROM ({OVERLAPPING_STAYS_SQL})) AS BIGINT)
+"""

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 from staykit.functions.money import exact_ratio, kpi_measures, pct
+from staykit.functions.sql_text import DAILY_CTE as _DAILY
+from staykit.functions.sql_text import kpis as _kpis
+from staykit.functions.sql_text import pct as _pct_sql
+from staykit.functions.sql_text import ratio as _ratio_sql
 from staykit.functions.time import as_date, lead_time_days, local_date, month_start, nights
 from staykit.schema import CANCELLED, COMPLETED, DEFAULT_ZONE
 
@@ -275,3 +279,123 @@ def approx_lead_time_quantiles(bookings: DataFrame, tz=DEFAULT_ZONE, accuracy: i
                  F.percentile_approx("lead_time_days", 0.9, accuracy).cast(IntegerType())
                  .alias("p90_lead_days"))
             .orderBy("booking_channel"))
+
+
+# --- SQL twins (DuckDB), used as independent checks of the functions above ---------------
+
+def _kpi_select(keys: str, group: str, where: str = "", order: str = "") -> str:
+    return f"""
+WITH {_DAILY}
+SELECT {keys}CAST(SUM(gross_room_revenue) AS DECIMAL(24,2)) AS total_room_revenue,
+       CAST(SUM(occupied_room_nights) AS BIGINT) AS occupied_room_nights,
+       CAST(SUM(available_room_nights) AS BIGINT) AS available_room_nights,
+       {_kpis('SUM(gross_room_revenue)', 'SUM(occupied_room_nights)', 'SUM(available_room_nights)')}
+FROM daily {where} {group} {order}
+"""
+
+
+MONTHLY_REVENUE_OCCUPANCY_SQL = _kpi_select(
+    "CAST(date_trunc('month', date_day) AS DATE) AS month_start, ", "GROUP BY 1", order="ORDER BY 1")
+PROPERTY_MONTHLY_PERFORMANCE_SQL = _kpi_select(
+    "property_id, property_code, CAST(date_trunc('month', date_day) AS DATE) AS month_start, ",
+    "GROUP BY 1, 2, 3", order="ORDER BY 1, 3")
+PORTFOLIO_KPIS_SQL = _kpi_select("", "", where="WHERE date_day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'")
+PROPERTY_PERFORMANCE_SQL = _kpi_select("property_id, property_code, property_name, ", "GROUP BY 1, 2, 3",
+                                       order="ORDER BY total_room_revenue DESC, property_code")
+MONTHLY_SEASONALITY_SQL = _kpi_select("CAST(month(date_day) AS INTEGER) AS calendar_month, ", "GROUP BY 1",
+                                      order="ORDER BY 1")
+
+_LEAD = "(check_in_date - CAST(timezone('Europe/Amsterdam', booked_at) AS DATE))"
+_COHORT = ("CASE WHEN lead_time_days <= 7 THEN '0-7 days' WHEN lead_time_days <= 30 THEN '8-30 days' "
+           "WHEN lead_time_days <= 60 THEN '31-60 days' ELSE '61+ days' END")
+
+LEAD_TIME_COHORTS_SQL = f"""
+SELECT booking_id, booking_channel, booking_status, lead_time_days, {_COHORT} AS lead_time_cohort
+FROM (SELECT *, CAST({_LEAD} AS INTEGER) AS lead_time_days FROM bookings)
+"""
+
+CANCELLATION_BY_LEAD_TIME_SQL = f"""
+WITH c AS ({LEAD_TIME_COHORTS_SQL})
+SELECT booking_channel, lead_time_cohort, CAST(COUNT(*) AS BIGINT) AS total_bookings,
+       CAST(SUM(CASE WHEN booking_status = 'cancelled' THEN 1 ELSE 0 END) AS BIGINT) AS cancelled_bookings,
+       {_pct_sql("SUM(CASE WHEN booking_status = 'cancelled' THEN 1 ELSE 0 END)", 'COUNT(*)')} AS cancellation_rate_pct,
+       {_ratio_sql('SUM(lead_time_days)', 'COUNT(*)', 1, 0, 'DECIMAL(10,1)')} AS avg_lead_time_days
+FROM c GROUP BY 1, 2
+ORDER BY 1, CASE lead_time_cohort WHEN '0-7 days' THEN 0 WHEN '8-30 days' THEN 1 WHEN '31-60 days' THEN 2 ELSE 3 END
+"""
+
+GUEST_METRICS_SQL = """
+WITH done AS (
+  SELECT guest_id, COUNT(*) AS n, SUM((check_out_date - check_in_date) * agreed_nightly_rate) AS rev,
+         MIN(check_in_date) AS first_stay_date, MAX(check_in_date) AS most_recent_stay_date
+  FROM bookings WHERE booking_status = 'checked_out' GROUP BY guest_id)
+SELECT g.guest_id, g.guest_reference, g.city, CAST(COALESCE(d.n, 0) AS BIGINT) AS completed_stays,
+       CAST(COALESCE(d.rev, 0) AS DECIMAL(22,2)) AS lifetime_room_revenue, d.first_stay_date, d.most_recent_stay_date
+FROM guests g LEFT JOIN done d ON d.guest_id = g.guest_id
+"""
+
+GUEST_SEGMENTS_SQL = f"""
+WITH m AS ({GUEST_METRICS_SQL}),
+s AS (
+  SELECT CASE WHEN completed_stays = 0 THEN 'No completed stay' WHEN completed_stays = 1 THEN 'One-time guest'
+              WHEN completed_stays BETWEEN 2 AND 4 THEN 'Repeat guest' ELSE 'Loyal guest' END AS guest_segment,
+         COUNT(*) AS guests, SUM(lifetime_room_revenue) AS total
+  FROM m GROUP BY 1)
+SELECT guest_segment, CAST(guests AS BIGINT) AS guests,
+       {_pct_sql('guests', '(SELECT SUM(guests) FROM s)')} AS guest_share_pct,
+       {_ratio_sql('total', 'guests', 2, 2, 'DECIMAL(22,2)')} AS avg_customer_lifetime_value,
+       CAST(total AS DECIMAL(22,2)) AS total_lifetime_room_revenue
+FROM s
+ORDER BY CASE guest_segment WHEN 'No completed stay' THEN 0 WHEN 'One-time guest' THEN 1
+         WHEN 'Repeat guest' THEN 2 ELSE 3 END
+"""
+
+ROOM_TYPE_CHANNEL_PERFORMANCE_SQL = f"""
+WITH j AS (
+  SELECT p.property_code, t.room_type_name, b.booking_channel, b.booking_status, b.agreed_nightly_rate,
+         (b.check_out_date - b.check_in_date) * b.agreed_nightly_rate AS rev
+  FROM bookings b JOIN hotel_properties p ON p.property_id = b.property_id
+  JOIN rooms r ON r.room_id = b.room_id JOIN room_types t ON t.room_type_id = r.room_type_id)
+SELECT property_code, room_type_name, booking_channel, CAST(COUNT(*) AS BIGINT) AS total_bookings,
+       CAST(SUM(CASE WHEN booking_status = 'checked_out' THEN 1 ELSE 0 END) AS BIGINT) AS completed_bookings,
+       CAST(SUM(CASE WHEN booking_status = 'checked_out' THEN rev END) AS DECIMAL(22,2)) AS completed_room_revenue,
+       {_pct_sql("SUM(CASE WHEN booking_status = 'cancelled' THEN 1 ELSE 0 END)", 'COUNT(*)')} AS cancellation_rate_pct,
+       {_ratio_sql("COALESCE(SUM(CASE WHEN booking_status = 'checked_out' THEN agreed_nightly_rate END), 0)",
+                   "SUM(CASE WHEN booking_status = 'checked_out' THEN 1 ELSE 0 END)", 2, 2, 'DECIMAL(16,2)')}
+         AS avg_nightly_rate
+FROM j GROUP BY 1, 2, 3
+ORDER BY completed_room_revenue DESC NULLS LAST, 1, 2, 3
+"""
+
+EXECUTIVE_SNAPSHOT_SQL = f"""
+WITH b AS (
+  SELECT COUNT(*) AS total, SUM(CASE WHEN booking_status = 'checked_out' THEN 1 ELSE 0 END) AS done,
+         SUM(CASE WHEN booking_status = 'cancelled' THEN 1 ELSE 0 END) AS cancelled,
+         SUM(CASE WHEN booking_status = 'checked_out'
+                  THEN (check_out_date - check_in_date) * agreed_nightly_rate END) AS gross,
+         COUNT(DISTINCT CASE WHEN booking_status = 'checked_out' THEN guest_id END) AS active
+  FROM bookings),
+p AS (
+  SELECT SUM(CASE WHEN payment_status = 'captured' THEN amount END) AS captured,
+         SUM(CASE WHEN payment_status = 'refunded' THEN amount END) AS refunded
+  FROM payments)
+SELECT CAST(COALESCE(total, 0) AS BIGINT) AS total_bookings, CAST(COALESCE(done, 0) AS BIGINT) AS completed_bookings,
+       CAST(COALESCE(cancelled, 0) AS BIGINT) AS cancelled_bookings,
+       {_pct_sql('COALESCE(cancelled, 0)', 'COALESCE(total, 0)')} AS cancellation_rate_pct,
+       CAST(gross AS DECIMAL(22,2)) AS gross_room_revenue,
+       CAST(captured - refunded AS DECIMAL(22,2)) AS net_cash_collected,
+       CAST(active AS BIGINT) AS active_guests,
+       {_ratio_sql('gross', 'active', 2, 2, 'DECIMAL(22,2)')} AS revenue_per_active_guest
+FROM b, p
+"""
+
+MONTHLY_NET_CASH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM payments WHERE processed_at IS NOT NULL)
+SELECT CAST(date_trunc('month', CAST(timezone('Europe/Amsterdam', processed_at) AS DATE)) AS DATE) AS month_start,
+       CAST(COUNT(*) AS BIGINT) AS payments,
+       CAST(SUM(CASE WHEN payment_status = 'captured' THEN amount ELSE 0 END) AS DECIMAL(22,2)) AS captured_cash,
+       CAST(SUM(CASE WHEN payment_status = 'refunded' THEN amount ELSE 0 END) AS DECIMAL(22,2)) AS refunded_cash,
+       CAST(SUM(CASE WHEN payment_status = 'captured' THEN amount ELSE 0 END)
+            - SUM(CASE WHEN payment_status = 'refunded' THEN amount ELSE 0 END) AS DECIMAL(23,2)) AS net_cash
+FROM d GROUP BY 1 ORDER BY 1
+"""

@@ -306,3 +306,87 @@ def validate_core_tables(tables: Tables) -> DataFrame:
     ]
     return (_union(frames).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
             .orderBy("table_name", "rule"))
+
+
+# --- SQL twins (DuckDB), used as independent checks of the functions above ---------------
+
+CHECK_ROW_RULES_SQL = """
+SELECT 'bookings' AS table_name, 'row:stay_dates' AS rule, CAST(booking_id AS VARCHAR) AS row_key
+FROM bookings WHERE check_out_date <= check_in_date
+UNION ALL
+SELECT 'bookings', 'row:cancellation_details', CAST(booking_id AS VARCHAR) FROM bookings
+WHERE (booking_status IN ('cancelled', 'no_show') AND cancelled_at IS NULL)
+   OR (booking_status NOT IN ('cancelled', 'no_show') AND cancelled_at IS NOT NULL)
+"""
+
+CHECK_UNIQUE_EMAIL_SQL = """
+SELECT guest_id, email FROM guests
+WHERE email IS NOT NULL AND lower(email) IN (
+  SELECT lower(email) FROM guests WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+"""
+
+CHECK_NO_OVERLAP_SQL = """
+WITH active AS (SELECT booking_id, room_id, check_in_date, check_out_date FROM bookings
+  WHERE booking_status NOT IN ('cancelled', 'no_show') AND check_out_date > check_in_date)
+SELECT DISTINCT a.booking_id, a.room_id FROM active a JOIN active b
+  ON a.room_id = b.room_id AND a.booking_id <> b.booking_id
+ AND a.check_in_date < b.check_out_date AND b.check_in_date < a.check_out_date
+"""
+
+CHECK_DOMAINS_SQL = """
+SELECT 'bookings' AS table_name, 'domain:booking_status' AS rule, CAST(booking_id AS VARCHAR) AS row_key,
+       booking_status AS value FROM bookings
+WHERE booking_status NOT IN ('pending', 'confirmed', 'checked_in', 'checked_out', 'cancelled', 'no_show')
+UNION ALL SELECT 'bookings', 'domain:booking_channel', CAST(booking_id AS VARCHAR), booking_channel FROM bookings
+WHERE booking_channel NOT IN ('direct', 'website', 'ota', 'corporate', 'walk_in', 'travel_agent')
+UNION ALL SELECT 'payments', 'domain:payment_type', CAST(payment_id AS VARCHAR), payment_type FROM payments
+WHERE payment_type NOT IN ('deposit', 'balance', 'refund', 'fee')
+UNION ALL SELECT 'payments', 'domain:payment_method', CAST(payment_id AS VARCHAR), payment_method FROM payments
+WHERE payment_method NOT IN ('credit_card', 'debit_card', 'bank_transfer', 'cash', 'online_wallet', 'voucher')
+UNION ALL SELECT 'payments', 'domain:payment_status', CAST(payment_id AS VARCHAR), payment_status FROM payments
+WHERE payment_status NOT IN ('pending', 'authorized', 'captured', 'failed', 'refunded', 'voided')
+"""
+
+CHECK_RANGES_SQL = """
+SELECT 'room_types' AS table_name, 'range:base_nightly_rate' AS rule, CAST(room_type_id AS VARCHAR) AS row_key
+FROM room_types WHERE base_nightly_rate < 0
+UNION ALL SELECT 'room_types', 'range:max_occupancy', CAST(room_type_id AS VARCHAR) FROM room_types
+WHERE NOT (max_occupancy BETWEEN 1 AND 20)
+UNION ALL SELECT 'bookings', 'range:guest_counts', CAST(booking_id AS VARCHAR) FROM bookings
+WHERE NOT (adults_count BETWEEN 1 AND 10) OR NOT (children_count BETWEEN 0 AND 10)
+UNION ALL SELECT 'bookings', 'range:agreed_nightly_rate', CAST(booking_id AS VARCHAR) FROM bookings
+WHERE agreed_nightly_rate < 0
+UNION ALL SELECT 'payments', 'range:amount', CAST(payment_id AS VARCHAR) FROM payments WHERE amount <= 0
+"""
+
+
+def _unique_sql(table: str, key: tuple[str, ...]) -> str:
+    cols = ", ".join(key)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    return (f"SELECT '{table}' AS table_name, 'unique:{','.join(key)}' AS rule, "
+            f"CAST({_first_column(table)} AS VARCHAR) AS row_key FROM {table} "
+            f"WHERE {present} AND ({cols}) IN (SELECT ({cols}) FROM {table} WHERE {present} "
+            f"GROUP BY {cols} HAVING COUNT(*) > 1)")
+
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(_unique_sql(t, k) for t, keys in UNIQUE_KEYS.items() for k in keys)
+
+
+def _fk_sql(fk: ForeignKey) -> str:
+    present = " AND ".join(f"c.{c} IS NOT NULL" for c in fk.columns)
+    match = " AND ".join(f"p.{pc} = c.{cc}" for pc, cc in zip(fk.parent_columns, fk.columns))
+    return (f"SELECT '{fk.child}' AS table_name, '{fk.rule}' AS rule, "
+            f"CAST(c.{_first_column(fk.child)} AS VARCHAR) AS row_key FROM {fk.child} c "
+            f"WHERE {present} AND NOT EXISTS (SELECT 1 FROM {fk.parent} p WHERE {match})")
+
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(_fk_sql(fk) for fk in FOREIGN_KEYS)
+
+
+def _not_null_sql(table: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, 'not_null:{c}' AS rule, CAST({_first_column(table)} AS VARCHAR) AS row_key "
+        f"FROM {table} WHERE {c} IS NULL" for c in required_columns(table))
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(_not_null_sql(t) for t in UNIQUE_KEYS)

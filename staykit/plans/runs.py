@@ -46,7 +46,7 @@ def _feed_glob(root: str) -> str:
 # --- derivations ---------------------------------------------------------------------
 
 def expand_room_inventory(spark, root):
-    return derive.expand_room_inventory(_t(spark, root, "room_types"))
+    return derive.expand_room_inventory(_t(spark, root, "room_types")).drop("is_active")
 
 
 def expand_recurring_slots(spark, root):
@@ -341,3 +341,65 @@ def stream_daily_performance(spark, root):
         spark, _feed_glob(root), scratch_path(spark, "daily_stream"), _t(spark, root, "hotel_properties"),
         _t(spark, root, "rooms"), _t(spark, root, "bookings"))
 
+
+
+def sql_twins() -> dict[str, str]:
+    """DuckDB SQL stating the result of each job that plain SQL can express.
+
+    The tables are views under their own names.  Approximate sketches, the
+    learned model, identity clusters and the write jobs' reports have none.
+    """
+    from staykit.operators import audit as A, derive as D, load as L, model as M, quality as Q
+    from staykit.operators import reports as P, rules as C
+    return {
+        "expand_room_inventory": D.EXPAND_ROOM_INVENTORY_SQL,
+        "expand_recurring_slots": D.EXPAND_RECURRING_SLOTS_SQL,
+        "assign_references": D.ASSIGN_REFERENCES_SQL,
+        "seasonal_rates": D.SEASONAL_RATES_SQL,
+        "assign_by_hash": D.ASSIGN_BY_HASH_SQL,
+        "local_midnight": D.LOCAL_MIDNIGHT_SQL,
+        "payment_schedule": D.PAYMENT_SCHEDULE_SQL,
+        "cancellation_deposits": D.CANCELLATION_DEPOSITS_SQL,
+        "refund_events": D.REFUND_EVENTS_SQL,
+        "derive_payment_ledger": D.DERIVE_PAYMENT_LEDGER_SQL,
+        "payments_deduplicated": D.PAYMENTS_DEDUPLICATED_SQL,
+        "property_inventory": M.PROPERTY_INVENTORY_SQL,
+        "stay_room_nights": M.STAY_ROOM_NIGHTS_SQL,
+        "build_daily_property_performance": M.DAILY_PROPERTY_PERFORMANCE_SQL,
+        "monthly_revenue_occupancy": P.MONTHLY_REVENUE_OCCUPANCY_SQL,
+        "property_monthly_performance": P.PROPERTY_MONTHLY_PERFORMANCE_SQL,
+        "portfolio_kpis": P.PORTFOLIO_KPIS_SQL,
+        "property_performance": P.PROPERTY_PERFORMANCE_SQL,
+        "monthly_seasonality": P.MONTHLY_SEASONALITY_SQL,
+        "lead_time_cohorts": P.LEAD_TIME_COHORTS_SQL,
+        "cancellation_by_lead_time": P.CANCELLATION_BY_LEAD_TIME_SQL,
+        "guest_metrics": P.GUEST_METRICS_SQL,
+        "guest_segments": P.GUEST_SEGMENTS_SQL,
+        "room_type_channel_performance": P.ROOM_TYPE_CHANNEL_PERFORMANCE_SQL,
+        "executive_snapshot": P.EXECUTIVE_SNAPSHOT_SQL,
+        "monthly_net_cash": P.MONTHLY_NET_CASH_SQL,
+        "payment_reconciliation": Q.PAYMENT_RECONCILIATION_SQL,
+        "missing_refunds": Q.MISSING_REFUNDS_SQL,
+        "overlapping_stays": Q.OVERLAPPING_STAYS_SQL,
+        "overlap_pair_count_by_room": Q.OVERLAP_PAIR_COUNT_BY_ROOM_SQL,
+        "unlinked_refunds": Q.UNLINKED_REFUNDS_SQL,
+        "run_quality_checks": Q.RUN_QUALITY_CHECKS_SQL,
+        "check_not_null": C.CHECK_NOT_NULL_SQL,
+        "check_domains": C.CHECK_DOMAINS_SQL,
+        "check_ranges": C.CHECK_RANGES_SQL,
+        "check_row_rules": C.CHECK_ROW_RULES_SQL,
+        "check_unique": C.CHECK_UNIQUE_SQL,
+        "check_unique_email": C.CHECK_UNIQUE_EMAIL_SQL,
+        "check_foreign_keys": C.CHECK_FOREIGN_KEYS_SQL,
+        "check_no_overlap": C.CHECK_NO_OVERLAP_SQL,
+        "derive_stay_columns": L.DERIVE_STAY_COLUMNS_SQL,
+        "assign_ids": L.ASSIGN_IDS_SQL,
+        "conform_booking_changes": L.CONFORM_BOOKING_CHANGES_SQL,
+        "insert_ignore_bookings": L.INSERT_IGNORE_BOOKINGS_SQL,
+        "apply_booking_changes": A.APPLY_BOOKING_CHANGES_SQL,
+        "booking_state_as_of": A.BOOKING_STATE_AS_OF_SQL,
+        "booking_status_history_from_changes": A.BOOKING_STATUS_HISTORY_FROM_CHANGES_SQL,
+        "booking_status_history_stream": A.BOOKING_STATUS_HISTORY_FROM_CHANGES_SQL,
+        "status_history_diff": A.STATUS_HISTORY_DIFF_SQL,
+        "apply_updates": A.APPLY_UPDATES_SQL,
+    }
