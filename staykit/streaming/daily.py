@@ -63,29 +63,36 @@ def _value(v):
     return v
 
 
-def _version(prefix: str, row) -> dict:
-    get = (lambda c: _value(row[f"{prefix}{c}"]))
-    day = (lambda v: None if v is None else pd.Timestamp(v).date().isoformat())
-    pid = get("property_id")
-    rate = get("agreed_nightly_rate")
-    return {"status": get("booking_status"), "property_id": None if pid is None else int(pid),
-            "check_in": day(get("check_in_date")), "check_out": day(get("check_out_date")),
+def _day(v) -> str | None:
+    v = _value(v)
+    return None if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v))[:10]
+
+
+def _version(status, property_id, check_in, check_out, rate) -> dict:
+    pid, rate = _value(property_id), _value(rate)
+    return {"status": _value(status), "property_id": None if pid is None else int(pid),
+            "check_in": _day(check_in), "check_out": _day(check_out),
             "rate": None if rate is None else str(rate)}
 
 
+_FEED = ["booking_status", "property_id", "check_in_date", "check_out_date", "agreed_nightly_rate"]
+
+
 def track_booking(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     current = json.loads(state.get[0]) if state.exists else None
     started = state.exists
     best = None
     for pdf in batches:
-        for _, row in pdf.iterrows():
-            if not started:
-                started = True
-                if bool(row["s_present"]):
-                    current = {"pos": [int(row["s_updated_at_us"]), 1, 0], **_version("s_", row)}
-            pos = [int(row["changed_at_us"]), 0, int(row["change_id"])]
-            if best is None or pos > best["pos"]:
-                best = {"pos": pos, **_version("", row)}
+        if not started:
+            started = True
+            if bool(pdf["s_present"].iat[0]):
+                current = {"pos": [int(pdf["s_updated_at_us"].iat[0]), 1, 0],
+                           **_version(*[pdf[f"s_{c}"].iat[0] for c in _FEED])}
+        order = pdf.sort_values(["changed_at_us", "change_id"], kind="stable")
+        last = order.iloc[-1]
+        pos = [int(last["changed_at_us"]), 0, int(last["change_id"])]
+        if best is None or pos > best["pos"]:
+            best = {"pos": pos, **_version(*[last[c] for c in _FEED])}
     if best is None or (current is not None and best["pos"] <= current["pos"]):
         if current is not None:
             state.update((json.dumps(current),))

@@ -1,14 +1,16 @@
 """Remove re-delivered rows from the change feed stream.
 
-A change delivered again keeps its ``change_id`` and content with a later
-``received_at``.  State per ``change_id`` records that it was emitted; the
-first batch that sees a change emits its earliest copy, later copies are
-dropped however late they come.  Nothing is dropped for lateness, so the
-state keeps one small entry per change (use a RocksDB state store at scale).
+A change delivered again keeps its ``change_id`` and content (so also its
+booking) with a later ``received_at``.  State per booking records the change
+ids already emitted; the first batch that sees a change emits its earliest
+copy, later copies are dropped however late they come.  Nothing is dropped
+for lateness, so the state keeps every change id (use a RocksDB state store
+at scale).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,20 +39,25 @@ def _wire_schema() -> str:
 WIRE_SCHEMA = _wire_schema()
 
 
-def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
+def first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit, for one booking, the earliest copy of each change not emitted before."""
+    emitted = set(json.loads(state.get[0])) if state.exists else set()
     rows = pd.concat(list(batches), ignore_index=True)
-    earliest = rows.sort_values("received_at_us", kind="stable").head(1)
-    state.update((int(earliest["received_at_us"].iloc[0]),))
-    yield earliest
+    rows = rows[~rows["change_id"].isin(emitted)]
+    if rows.empty:
+        return
+    first = rows.sort_values(["change_id", "received_at_us"], kind="stable").drop_duplicates("change_id")
+    state.update((json.dumps(sorted(emitted | {int(c) for c in first["change_id"]})),))
+    yield first
 
 
 def deduplicated_stream(changes: DataFrame) -> DataFrame:
+    """Copies of a change share its booking, so the state is kept per booking:
+    the set of change ids already emitted, a few per booking."""
     wire = changes.select(*[F.unix_micros(c).alias(f"{c}_us") if c in _TIMESTAMPS else F.col(c)
                             for c in SCHEMAS["booking_changes"].fieldNames()])
-    out = wire.groupBy("change_id").applyInPandasWithState(
-        first_copy, WIRE_SCHEMA, "received_at_us long", "append", GroupStateTimeout.NoTimeout)
+    out = wire.groupBy("booking_id").applyInPandasWithState(
+        first_copies, WIRE_SCHEMA, "emitted string", "append", GroupStateTimeout.NoTimeout)
     return out.select(*[F.timestamp_micros(f"{c}_us").alias(c) if c in _TIMESTAMPS else F.col(c)
                         for c in SCHEMAS["booking_changes"].fieldNames()])
 
