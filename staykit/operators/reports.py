@@ -221,8 +221,11 @@ def executive_snapshot(bookings: DataFrame, payments: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("payment_status") == "refunded", F.col("amount"))).alias("_refunded"),
         F.count_distinct(F.when(completed, F.col("guest_id"))).alias("active_guests"),
     )
+    counts = ["total_bookings", "completed_bookings", "cancelled_bookings"]
+    agg = agg.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+                     "_gross", "_captured", "_refunded", "active_guests")
     return agg.select(
-        "total_bookings", "completed_bookings", "cancelled_bookings",
+        *counts,
         pct(F.col("cancelled_bookings"), F.col("total_bookings")).alias("cancellation_rate_pct"),
         F.col("_gross").cast(money).alias("gross_room_revenue"),
         (F.col("_captured") - F.col("_refunded")).cast(money).alias("net_cash_collected"),
