@@ -25,6 +25,7 @@ from staykit.functions.time import (
     season,
 )
 from staykit.schema import CANCELLED, COMPLETED, DEFAULT_ZONE, MONEY
+from staykit.session import pin
 
 # Season price factors of the check-in month.
 SEASON_FACTORS = {"peak": Decimal("1.18"), "shoulder": Decimal("1.00"), "low": Decimal("0.82")}
@@ -85,7 +86,7 @@ def assign_references(df: DataFrame, order_by: list[str], prefix: str = "BKG-",
     partitions, so broadcasting it is bounded.
     """
     sorted_rows = df.select(key, *[c for c in order_by if c != key]).orderBy(*order_by)
-    pinned = sorted_rows.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    pinned = pin(sorted_rows.withColumn("_id", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row's position within the partition in the lower 33 bits.
     pinned = pinned.select("*", F.shiftright("_id", 33).alias("_part"),

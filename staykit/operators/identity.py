@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staykit.session import pin
+
 
 def normalized_email(email: Column) -> Column:
     """Trimmed, lower-cased email; empty means none."""
@@ -40,8 +42,8 @@ def contact_links(guests: DataFrame) -> DataFrame:
 
 def guest_identity_clusters(guests: DataFrame, max_rounds: int = 100) -> DataFrame:
     """One row per guest: cluster_id (smallest guest_id of its cluster) and cluster_size."""
-    links = contact_links(guests).checkpoint()
-    labels = links.select("guest_id").distinct().withColumn("label", F.col("guest_id")).checkpoint()
+    links = pin(contact_links(guests))
+    labels = pin(links.select("guest_id").distinct().withColumn("label", F.col("guest_id")))
     for _ in range(max_rounds):
         contact_label = (links.join(labels, "guest_id")
                          .groupBy("contact").agg(F.min("label").alias("contact_label")))
@@ -50,7 +52,7 @@ def guest_identity_clusters(guests: DataFrame, max_rounds: int = 100) -> DataFra
         updated = (labels.join(proposed, "guest_id", "left")
                    .select("guest_id", F.least("label", "proposed").alias("label"),
                            (F.col("proposed") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
+        updated = pin(updated)
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -17,6 +17,7 @@ from staykit.operators import audit, derive, load, model
 from staykit.operators import rules as R
 from staykit.plans.store import TableStore
 from staykit.plans.validation import RULES, accepted, validate
+from staykit.session import pin
 from staykit.schema import (
     BOOKING_CHANNELS,
     BOOKING_REFERENCE_PATTERN,
@@ -165,7 +166,7 @@ def checked_append_payments(spark: SparkSession, store_root: str, batch: DataFra
         raise ValueError("on_error must be 'reject' or 'quarantine'")
     store = TableStore(spark, store_root)
     stored = store.read_log("payments", SCHEMAS["payments"])
-    judged = payment_batch_rules(batch.select(*SCHEMAS["payments"].fieldNames()), stored, bookings).checkpoint()
+    judged = pin(payment_batch_rules(batch.select(*SCHEMAS["payments"].fieldNames()), stored, bookings))
     failures = judged.filter(F.size(RULES) > 0)
     if on_error == "quarantine":
         store.append("payments", accepted(judged))
@@ -222,7 +223,7 @@ def ingest_booking_changes_checked(spark: SparkSession, store_root: str, changes
     """
     store = TableStore(spark, store_root)
     columns = SCHEMAS["booking_changes"].fieldNames()
-    judged = booking_change_rules(changes.select(*columns), properties, rooms, guests).checkpoint()
+    judged = pin(booking_change_rules(changes.select(*columns), properties, rooms, guests))
     stored = store.read_log("booking_changes", SCHEMAS["booking_changes"]).select("change_id", "received_at")
     fresh = accepted(judged).select(*columns).join(stored, ["change_id", "received_at"], "left_anti")
     store.append("booking_changes", fresh)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staykit.operators import rules as R
 from staykit.schema import CORE_TABLES, FOREIGN_KEYS, UNIQUE_KEYS, ForeignKey
+from staykit.session import pin
 
 RULES = "_rules"
 
@@ -84,13 +85,13 @@ def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame
                 self_refs.append(fk)
                 continue
             judged = foreign_key_rules(fk, judged, parents[fk.parent])
-        judged = judged.checkpoint()
+        judged = pin(judged)
         for fk in self_refs:
             base = judged
             current = base
             count = current.filter(F.size(RULES) == 0).count()
             for _ in range(max_rounds):
-                nxt = foreign_key_rules(fk, base, accepted(current)).checkpoint()
+                nxt = pin(foreign_key_rules(fk, base, accepted(current)))
                 new_count = nxt.filter(F.size(RULES) == 0).count()
                 current = nxt
                 if new_count == count:

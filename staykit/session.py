@@ -53,3 +53,19 @@ def send_code_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def pin(df):
+    """Checkpoint ``df`` to the checkpoint folder, computing it only once.
+
+    A reliable checkpoint writes the data in a second job; persisting first
+    lets that job read the cached blocks instead of re-running the plan.  The
+    result's lineage starts at the checkpoint files, so a lost executor costs
+    a re-read, not a recomputation.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return pinned

@@ -26,56 +26,49 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
-from staykit.session import send_code_with_tasks
+from staykit.session import pin, send_code_with_tasks
 from staykit.functions.money import kpi_measures
 from staykit.functions.time import as_date
 from staykit.operators import model
-from staykit.schema import COMPLETED, DAILY_MONEY
+from staykit.schema import COMPLETED, DAILY_MONEY, MONEY
 from staykit.sources.tables import read_stream
 
 send_code_with_tasks(__name__)
 
-DELTA_SCHEMA = ("property_id long, check_in_date date, check_out_date date, "
-                "agreed_nightly_rate decimal(12,2), sign int")
+# Rows cross into Python as a few columns, the booking fields packed into one
+# JSON text with days since 1970 and cents: the per-group Arrow transfer costs
+# grow with the number of columns.
+DELTA_SCHEMA = "property_id long, check_in_day int, check_out_day int, rate_cents long, sign int"
 OUTPUT_COLUMNS = ["date_day", "property_id", "available_room_nights", "occupied_room_nights",
                   "gross_room_revenue", "occupancy_rate_pct", "adr", "revpar"]
 
 
-def _contribution(version: dict | None) -> tuple | None:
-    if not version or version["status"] != COMPLETED:
-        return None
-    if version["check_in"] is None or version["check_out"] is None or version["check_out"] <= version["check_in"]:
-        return None
-    return version["property_id"], version["check_in"], version["check_out"], version["rate"]
-
-
 def _value(v):
     if v is None or (isinstance(v, float) and pd.isna(v)):
         return None
     return v
 
 
-def _day(v) -> str | None:
-    v = _value(v)
-    return None if v is None else (v.isoformat() if hasattr(v, "isoformat") else str(v))[:10]
-
+def _version(payload: str) -> dict:
+    v = json.loads(payload)
+    return {"status": v.get("booking_status"), "property_id": v.get("property_id"),
+            "check_in": v.get("check_in_day"), "check_out": v.get("check_out_day"), "rate": v.get("rate_cents")}
 
-def _version(status, property_id, check_in, check_out, rate) -> dict:
-    pid, rate = _value(property_id), _value(rate)
-    return {"status": _value(status), "property_id": None if pid is None else int(pid),
-            "check_in": _day(check_in), "check_out": _day(check_out),
-            "rate": None if rate is None else str(rate)}
 
-
-_FEED = ["booking_status", "property_id", "check_in_date", "check_out_date", "agreed_nightly_rate"]
+def _contribution(version: dict | None) -> tuple | None:
+    if not version or version["status"] != COMPLETED:
+        return None
+    if version["check_in"] is None or version["check_out"] is None or version["check_out"] <= version["check_in"]:
+        return None
+    return version["property_id"], version["check_in"], version["check_out"], version["rate"]
 
 
 def track_booking(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -85,14 +78,13 @@ def track_booking(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     for pdf in batches:
         if not started:
             started = True
-            if bool(pdf["s_present"].iat[0]):
-                current = {"pos": [int(pdf["s_updated_at_us"].iat[0]), 1, 0],
-                           **_version(*[pdf[f"s_{c}"].iat[0] for c in _FEED])}
-        order = pdf.sort_values(["changed_at_us", "change_id"], kind="stable")
-        last = order.iloc[-1]
-        pos = [int(last["changed_at_us"]), 0, int(last["change_id"])]
+            snapshot = _value(pdf["snapshot"].iat[0])
+            if snapshot is not None:
+                current = {"pos": [int(pdf["s_updated_at_us"].iat[0]), 1, 0], **_version(snapshot)}
+        i = int(np.lexsort((pdf["change_id"].to_numpy(), pdf["changed_at_us"].to_numpy()))[-1])
+        pos = [int(pdf["changed_at_us"].iat[i]), 0, int(pdf["change_id"].iat[i])]
         if best is None or pos > best["pos"]:
-            best = {"pos": pos, **_version(*[last[c] for c in _FEED])}
+            best = {"pos": pos, **_version(pdf["version"].iat[i])}
     if best is None or (current is not None and best["pos"] <= current["pos"]):
         if current is not None:
             state.update((json.dumps(current),))
@@ -106,27 +98,33 @@ def track_booking(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             out.append((*new, 1))
     state.update((json.dumps(best),))
     if out:
-        frame = pd.DataFrame(out, columns=["property_id", "check_in_date", "check_out_date",
-                                           "agreed_nightly_rate", "sign"])
-        frame["check_in_date"] = pd.to_datetime(frame["check_in_date"]).dt.date
-        frame["check_out_date"] = pd.to_datetime(frame["check_out_date"]).dt.date
-        frame["agreed_nightly_rate"] = frame["agreed_nightly_rate"].map(Decimal)
-        yield frame
+        yield pd.DataFrame(out, columns=["property_id", "check_in_day", "check_out_day", "rate_cents", "sign"])
+
+
+def _packed() -> F.Column:
+    """The stay-relevant booking fields as one JSON text (days since 1970, cents)."""
+    return F.to_json(F.struct(
+        "booking_status", "property_id",
+        F.unix_date("check_in_date").alias("check_in_day"),
+        F.unix_date("check_out_date").alias("check_out_day"),
+        (F.col("agreed_nightly_rate") * 100).cast("long").alias("rate_cents")))
 
 
 def stay_deltas(changes: DataFrame, bookings: DataFrame) -> DataFrame:
     """Signed stay versions (+1 added, -1 retracted) per booking as the feed streams."""
-    snapshot = bookings.select(
-        "booking_id", F.lit(True).alias("s_present"), F.unix_micros("updated_at").alias("s_updated_at_us"),
-        *[F.col(c).alias(f"s_{c}") for c in ("booking_status", "property_id", "check_in_date",
-                                              "check_out_date", "agreed_nightly_rate")])
+    snapshot = bookings.select("booking_id", F.unix_micros("updated_at").alias("s_updated_at_us"),
+                               _packed().alias("snapshot"))
     feed = changes.select("booking_id", "change_id", F.unix_micros("changed_at").alias("changed_at_us"),
-                          "booking_status", "property_id", "check_in_date", "check_out_date",
-                          "agreed_nightly_rate")
-    joined = feed.join(snapshot, "booking_id", "left").withColumn(
-        "s_present", F.coalesce(F.col("s_present"), F.lit(False)))
-    return joined.groupBy("booking_id").applyInPandasWithState(
+                          _packed().alias("version"))
+    joined = feed.join(snapshot, "booking_id", "left")
+    deltas = joined.groupBy("booking_id").applyInPandasWithState(
         track_booking, DELTA_SCHEMA, "version string", "append", GroupStateTimeout.NoTimeout)
+    return deltas.select(
+        "property_id",
+        F.date_from_unix_date("check_in_day").alias("check_in_date"),
+        F.date_from_unix_date("check_out_day").alias("check_out_date"),
+        (F.col("rate_cents").cast(DecimalType(14, 0)) / 100).cast(MONEY).alias("agreed_nightly_rate"),
+        "sign")
 
 
 def _month(day: F.Column) -> F.Column:
@@ -177,7 +175,7 @@ class DailyTable:
                         .alias("d_revenue"))
                    .withColumn("month", _month(F.col("date_day")))
                    .withColumn("batch_id", F.lit(batch_id)))
-        per_day = per_day.checkpoint()
+        per_day = pin(per_day)
         months = [r["month"] for r in per_day.select("month").distinct().collect()]
         if not months:
             return

@@ -24,19 +24,16 @@ from staykit.sources.tables import read_stream
 
 send_code_with_tasks(__name__)
 
-_TIMESTAMPS = [f.name for f in SCHEMAS["booking_changes"].fields if f.dataType.typeName() == "timestamp"]
-
-
-def _wire_schema() -> str:
-    parts = []
-    for f in SCHEMAS["booking_changes"].fields:
-        kind = "long" if f.name in _TIMESTAMPS else f.dataType.simpleString()
-        name = f"{f.name}_us" if f.name in _TIMESTAMPS else f.name
-        parts.append(f"{name} {kind}")
-    return ", ".join(parts)
-
-
-WIRE_SCHEMA = _wire_schema()
+_KEYS = ["booking_id", "change_id"]
+_PAYLOAD = [c for c in SCHEMAS["booking_changes"].fieldNames() if c not in _KEYS + ["received_at"]]
+_TIMESTAMPS = [f.name for f in SCHEMAS["booking_changes"].fields
+               if f.name in _PAYLOAD and f.dataType.typeName() == "timestamp"]
+# The other columns cross into Python as one JSON text (instants as
+# microseconds), which converts from Arrow far faster than many typed columns.
+WIRE_SCHEMA = "booking_id long, change_id long, received_at_us long, payload string"
+_PAYLOAD_SCHEMA = ", ".join(
+    f"{c} long" if c in _TIMESTAMPS else f"{c} {SCHEMAS['booking_changes'][c].dataType.simpleString()}"
+    for c in _PAYLOAD)
 
 
 def first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -54,12 +51,23 @@ def first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 def deduplicated_stream(changes: DataFrame) -> DataFrame:
     """Copies of a change share its booking, so the state is kept per booking:
     the set of change ids already emitted, a few per booking."""
-    wire = changes.select(*[F.unix_micros(c).alias(f"{c}_us") if c in _TIMESTAMPS else F.col(c)
-                            for c in SCHEMAS["booking_changes"].fieldNames()])
+    payload = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c in _TIMESTAMPS else F.col(c)
+                                   for c in _PAYLOAD]))
+    wire = changes.select(*_KEYS, F.unix_micros("received_at").alias("received_at_us"), payload.alias("payload"))
     out = wire.groupBy("booking_id").applyInPandasWithState(
         first_copies, WIRE_SCHEMA, "emitted string", "append", GroupStateTimeout.NoTimeout)
-    return out.select(*[F.timestamp_micros(f"{c}_us").alias(c) if c in _TIMESTAMPS else F.col(c)
-                        for c in SCHEMAS["booking_changes"].fieldNames()])
+    decoded = out.select(*_KEYS, "received_at_us", F.from_json("payload", _PAYLOAD_SCHEMA).alias("p"))
+    columns = []
+    for c in SCHEMAS["booking_changes"].fieldNames():
+        if c in _KEYS:
+            columns.append(F.col(c))
+        elif c == "received_at":
+            columns.append(F.timestamp_micros("received_at_us").alias(c))
+        elif c in _TIMESTAMPS:
+            columns.append(F.timestamp_micros(f"p.{c}").alias(c))
+        else:
+            columns.append(F.col(f"p.{c}").alias(c))
+    return decoded.select(*columns)
 
 
 def dedupe_change_feed_stream(spark: SparkSession, feed_path: str, work_root: str,
