@@ -284,6 +284,60 @@ def approx_lead_time_quantiles(bookings: DataFrame, tz=DEFAULT_ZONE, accuracy: i
             .orderBy("booking_channel"))
 
 
+def channel_mix_by_month(bookings: DataFrame) -> DataFrame:
+    """Bookings, completions, cancellations and completed revenue per check-in month and channel,
+    with each channel's share of the month's completed revenue.
+
+    Bookings are reduced to one row per (month, channel) first; the share
+    window then runs over those few rows per month.
+    """
+    completed = F.col("booking_status") == COMPLETED
+    per = (bookings.groupBy(month_start(F.col("check_in_date")).alias("month_start"), "booking_channel")
+           .agg(F.count(F.lit(1)).alias("total_bookings"),
+                F.sum(F.when(completed, 1).otherwise(0)).cast("long").alias("completed_bookings"),
+                F.sum(F.when(F.col("booking_status") == CANCELLED, 1).otherwise(0)).cast("long")
+                .alias("cancelled_bookings"),
+                F.coalesce(F.sum(F.when(completed, booking_revenue())), F.lit(0)).cast(LIFETIME)
+                .alias("completed_room_revenue")))
+    month_total = F.sum("completed_room_revenue").over(Window.partitionBy("month_start"))
+    return per.select(
+        "*", pct(F.col("completed_room_revenue"), month_total, part_scale=2, whole_scale=2)
+        .alias("revenue_share_pct")).orderBy("month_start", "booking_channel")
+
+
+def room_type_occupancy(bookings: DataFrame, rooms: DataFrame, room_types: DataFrame,
+                        start="2023-01-01", end="2026-12-31") -> DataFrame:
+    """Occupancy, ADR and RevPAR per hotel and room type over ``start``..``end``.
+
+    Inventory is the type's active rooms times the days of the period.  A
+    completed stay's nights inside the period are counted arithmetically
+    (clipped day differences), so no row per night is generated, and stays
+    are summed per room before they meet the room and room-type tables.
+    """
+    first, last = as_date(start), as_date(end)
+    days = (last - first).days + 1
+    stays = bookings.filter((F.col("booking_status") == COMPLETED) & (F.col("check_out_date") > F.col("check_in_date"))
+                            & (F.col("check_out_date") > F.lit(first)) & (F.col("check_in_date") <= F.lit(last)))
+    inside = F.datediff(F.least("check_out_date", F.date_add(F.lit(last), 1)),
+                        F.greatest("check_in_date", F.lit(first)))
+    per_room = (stays.groupBy("room_id")
+                .agg(F.sum(inside).cast("long").alias("_nights"),
+                     F.sum(inside * F.col("agreed_nightly_rate")).alias("_revenue")))
+    typed = rooms.select("room_id", "room_type_id", "is_active").join(
+        room_types.select("room_type_id", "property_id", "room_type_code", "room_type_name"), "room_type_id")
+    joined = typed.join(per_room, "room_id", "left")
+    out = (joined.groupBy("property_id", "room_type_id", "room_type_code", "room_type_name")
+           .agg(F.sum(F.when(F.col("is_active"), 1).otherwise(0)).cast("long").alias("active_rooms"),
+                F.coalesce(F.sum("_nights"), F.lit(0)).cast("long").alias("occupied_room_nights"),
+                F.coalesce(F.sum("_revenue"), F.lit(0)).cast(REVENUE).alias("total_room_revenue")))
+    out = out.withColumn("available_room_nights", F.col("active_rooms") * F.lit(days))
+    return out.select("property_id", "room_type_id", "room_type_code", "room_type_name", "active_rooms",
+                      "total_room_revenue", "occupied_room_nights", "available_room_nights",
+                      *kpi_measures(F.col("total_room_revenue"), F.col("occupied_room_nights"),
+                                    F.col("available_room_nights"))).orderBy("property_id", "room_type_code",
+                                                                             "room_type_id")
+
+
 # --- SQL twins (DuckDB), used as independent checks of the functions above ---------------
 
 def _kpi_select(keys: str, group: str, where: str = "", order: str = "") -> str:
@@ -402,3 +456,37 @@ SELECT CAST(date_trunc('month', CAST(timezone('Europe/Amsterdam', processed_at)
             - SUM(CASE WHEN payment_status = 'refunded' THEN amount ELSE 0 END) AS DECIMAL(23,2)) AS net_cash
 FROM d GROUP BY 1 ORDER BY 1
 """
+
+CHANNEL_MIX_BY_MONTH_SQL = f"""
+WITH per AS (
+  SELECT CAST(date_trunc('month', check_in_date) AS DATE) AS month_start, booking_channel,
+         CAST(COUNT(*) AS BIGINT) AS total_bookings,
+         CAST(SUM(CASE WHEN booking_status = 'checked_out' THEN 1 ELSE 0 END) AS BIGINT) AS completed_bookings,
+         CAST(SUM(CASE WHEN booking_status = 'cancelled' THEN 1 ELSE 0 END) AS BIGINT) AS cancelled_bookings,
+         CAST(COALESCE(SUM(CASE WHEN booking_status = 'checked_out'
+                           THEN (check_out_date - check_in_date) * agreed_nightly_rate END), 0) AS DECIMAL(22,2))
+           AS completed_room_revenue
+  FROM bookings GROUP BY 1, 2)
+SELECT *, {_ratio_sql('10000 * completed_room_revenue', 'round(SUM(completed_room_revenue) OVER (PARTITION BY month_start) * 100)', 2, 0, 'DECIMAL(10,2)')} AS revenue_share_pct
+FROM per ORDER BY 1, 2
+"""
+
+ROOM_TYPE_OCCUPANCY_SQL = f"""
+WITH s AS (
+  SELECT room_id,
+         least(check_out_date, DATE '2027-01-01') - greatest(check_in_date, DATE '2023-01-01') AS n,
+         agreed_nightly_rate AS rate
+  FROM bookings WHERE booking_status = 'checked_out' AND check_out_date > check_in_date
+   AND check_out_date > DATE '2023-01-01' AND check_in_date <= DATE '2026-12-31'),
+per_room AS (SELECT room_id, SUM(n) AS nights, SUM(n * rate) AS revenue FROM s GROUP BY room_id),
+g AS (
+  SELECT t.property_id, t.room_type_id, t.room_type_code, t.room_type_name,
+         CAST(SUM(CASE WHEN r.is_active THEN 1 ELSE 0 END) AS BIGINT) AS active_rooms,
+         CAST(COALESCE(SUM(p.revenue), 0) AS DECIMAL(24,2)) AS total_room_revenue,
+         CAST(COALESCE(SUM(p.nights), 0) AS BIGINT) AS occupied_room_nights
+  FROM rooms r JOIN room_types t ON t.room_type_id = r.room_type_id LEFT JOIN per_room p ON p.room_id = r.room_id
+  GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(active_rooms * 1461 AS BIGINT) AS available_room_nights,
+       {_kpis('total_room_revenue', 'occupied_room_nights', 'active_rooms * 1461')}
+FROM g ORDER BY property_id, room_type_code, room_type_id
+"""

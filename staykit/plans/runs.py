@@ -165,6 +165,15 @@ def approx_lead_time_quantiles(spark, root):
     return reports.approx_lead_time_quantiles(_t(spark, root, "bookings"))
 
 
+def channel_mix_by_month(spark, root):
+    return reports.channel_mix_by_month(_t(spark, root, "bookings"))
+
+
+def room_type_occupancy(spark, root):
+    return reports.room_type_occupancy(_t(spark, root, "bookings"), _t(spark, root, "rooms"),
+                                       _t(spark, root, "room_types"))
+
+
 def guest_identity_clusters(spark, root):
     return identity.guest_identity_clusters(_t(spark, root, "guests"))
 
@@ -378,6 +387,8 @@ def sql_twins() -> dict[str, str]:
         "room_type_channel_performance": P.ROOM_TYPE_CHANNEL_PERFORMANCE_SQL,
         "executive_snapshot": P.EXECUTIVE_SNAPSHOT_SQL,
         "monthly_net_cash": P.MONTHLY_NET_CASH_SQL,
+        "channel_mix_by_month": P.CHANNEL_MIX_BY_MONTH_SQL,
+        "room_type_occupancy": P.ROOM_TYPE_OCCUPANCY_SQL,
         "payment_reconciliation": Q.PAYMENT_RECONCILIATION_SQL,
         "missing_refunds": Q.MISSING_REFUNDS_SQL,
         "overlapping_stays": Q.OVERLAPPING_STAYS_SQL,
