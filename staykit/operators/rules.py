@@ -289,12 +289,10 @@ def overlap_pairs_per_room(bookings: DataFrame) -> DataFrame:
 
 def validate_core_tables(tables: Tables) -> DataFrame:
     """Every violation of every rule over all core tables, counted per rule."""
+    # Required columns, formats, value lists, ranges and cross-column rules are
+    # all row predicates: one scan per table evaluates every one of them.
     frames = [
-        check_not_null(tables),
-        check_formats(tables),
-        check_domains(tables).drop("value"),
-        check_ranges(tables),
-        check_row_rules(tables["bookings"]),
+        _union(_violations(t, df, row_level_rules(t)) for t, df in tables.items()),
         check_unique(tables),
         check_foreign_keys(tables),
         check_unique_email(tables["guests"]).select(

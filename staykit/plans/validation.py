@@ -10,6 +10,8 @@ exactly the rows that were validated.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def _add(df: DataFrame, names: Column) -> DataFrame:
 
 
 def _flag_by_key(df: DataFrame, bad_keys: DataFrame, key: list[str], rule: str) -> DataFrame:
-    flag = f"_flag_{abs(hash(rule))}"
+    flag = "_flag_" + re.sub(r"[^0-9A-Za-z]+", "_", rule)
     marked = bad_keys.select(*key).distinct().withColumn(flag, F.lit(True))
     joined = df.join(marked, key, "left")
     return (_add(joined, F.when(F.col(flag), F.array(F.lit(rule))).otherwise(F.array().cast("array<string>")))
