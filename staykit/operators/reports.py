@@ -159,6 +159,34 @@ def guest_segments(metrics: DataFrame) -> DataFrame:
     ).orderBy(rank))
 
 
+def guest_lifetime_value_by_cohort(metrics: DataFrame) -> DataFrame:
+    """Lifetime value per first-stay cohort month and retention segment.
+
+    A guest's cohort is the month of their first completed stay; guests
+    without a completed stay belong to no cohort and are left out.  Per
+    cohort and segment: guests, their share of the cohort, total and mean
+    lifetime room revenue.  Comparing cohorts shows whether later guests
+    return as often, and spend as much, as earlier ones.  The per-guest
+    metrics are already one row per guest, so the grouping combines map-side
+    into a few rows per month, and only those rows reach the cohort window.
+    """
+    seg = (metrics.filter(F.col("completed_stays") > 0)
+           .groupBy(month_start(F.col("first_stay_date")).alias("cohort_month"),
+                    _segment(F.col("completed_stays")).alias("guest_segment"))
+           .agg(F.count(F.lit(1)).alias("guests"), F.sum("lifetime_room_revenue").alias("_total")))
+    cohort = F.sum("guests").over(Window.partitionBy("cohort_month"))
+    rank = F.lit(None)
+    for i, name in reversed(list(enumerate(SEGMENTS))):
+        rank = F.when(F.col("guest_segment") == name, i).otherwise(rank)
+    return (seg.select(
+        "cohort_month", "guest_segment", "guests",
+        cohort.alias("cohort_guests"),
+        pct(F.col("guests"), cohort).alias("cohort_share_pct"),
+        F.col("_total").cast(LIFETIME).alias("total_lifetime_room_revenue"),
+        exact_ratio(F.col("_total"), F.col("guests"), 2, 22).alias("avg_customer_lifetime_value"),
+    ).orderBy("cohort_month", rank))
+
+
 def room_type_channel_performance(bookings: DataFrame, properties: DataFrame, rooms: DataFrame,
                                   room_types: DataFrame) -> DataFrame:
     """Bookings, completions, revenue and rates per hotel code, room type name and channel.
@@ -407,6 +435,23 @@ ORDER BY CASE guest_segment WHEN 'No completed stay' THEN 0 WHEN 'One-time guest
          WHEN 'Repeat guest' THEN 2 ELSE 3 END
 """
 
+GUEST_LIFETIME_VALUE_BY_COHORT_SQL = f"""
+WITH m AS ({GUEST_METRICS_SQL}),
+s AS (
+  SELECT CAST(date_trunc('month', first_stay_date) AS DATE) AS cohort_month,
+         CASE WHEN completed_stays = 1 THEN 'One-time guest'
+              WHEN completed_stays BETWEEN 2 AND 4 THEN 'Repeat guest' ELSE 'Loyal guest' END AS guest_segment,
+         COUNT(*) AS guests, SUM(lifetime_room_revenue) AS total
+  FROM m WHERE completed_stays > 0 GROUP BY 1, 2)
+SELECT cohort_month, guest_segment, CAST(guests AS BIGINT) AS guests,
+       CAST(SUM(guests) OVER (PARTITION BY cohort_month) AS BIGINT) AS cohort_guests,
+       {_pct_sql('guests', 'SUM(guests) OVER (PARTITION BY cohort_month)')} AS cohort_share_pct,
+       CAST(total AS DECIMAL(22,2)) AS total_lifetime_room_revenue,
+       {_ratio_sql('total', 'guests', 2, 2, 'DECIMAL(22,2)')} AS avg_customer_lifetime_value
+FROM s
+ORDER BY cohort_month, CASE guest_segment WHEN 'One-time guest' THEN 1 WHEN 'Repeat guest' THEN 2 ELSE 3 END
+"""
+
 ROOM_TYPE_CHANNEL_PERFORMANCE_SQL = f"""
 WITH j AS (
   SELECT p.property_code, t.room_type_name, b.booking_channel, b.booking_status, b.agreed_nightly_rate,

@@ -144,6 +144,10 @@ def guest_segments(spark, root):
     return reports.guest_segments(reports.guest_metrics(_t(spark, root, "guests"), _t(spark, root, "bookings")))
 
 
+def guest_lifetime_value_by_cohort(spark, root):
+    return reports.guest_lifetime_value_by_cohort(
+        reports.guest_metrics(_t(spark, root, "guests"), _t(spark, root, "bookings")))
+
 def room_type_channel_performance(spark, root):
     return reports.room_type_channel_performance(_t(spark, root, "bookings"), _t(spark, root, "hotel_properties"),
                                                  _t(spark, root, "rooms"), _t(spark, root, "room_types"))
@@ -388,6 +392,7 @@ def sql_twins() -> dict[str, str]:
         "executive_snapshot": P.EXECUTIVE_SNAPSHOT_SQL,
         "monthly_net_cash": P.MONTHLY_NET_CASH_SQL,
         "channel_mix_by_month": P.CHANNEL_MIX_BY_MONTH_SQL,
+        "guest_lifetime_value_by_cohort": P.GUEST_LIFETIME_VALUE_BY_COHORT_SQL,
         "room_type_occupancy": P.ROOM_TYPE_OCCUPANCY_SQL,
         "payment_reconciliation": Q.PAYMENT_RECONCILIATION_SQL,
         "missing_refunds": Q.MISSING_REFUNDS_SQL,
