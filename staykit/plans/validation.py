@@ -60,6 +60,37 @@ def foreign_key_rules(fk: ForeignKey, child: DataFrame, accepted_parent: DataFra
         .drop(flag)
 
 
+def settle_self_reference(fk: ForeignKey, judged: DataFrame, max_rounds: int = 10) -> DataFrame:
+    """Flag rows whose reference into their own table has no accepted row.
+
+    A row is accepted when it breaks no other rule and its reference, if
+    any, points at an accepted row; rejecting one row can reject the rows
+    that point at it, so the accepted rows are found as a fixed point.  Each
+    round keeps the (key, reference) pairs whose reference is still among
+    the kept keys, a semi-join of a narrow table that only shrinks; the kept
+    pairs are checkpointed, so a round rewrites two columns rather than the
+    whole table, and the wide rows meet the settled keys in one join.
+    """
+    keys = [f"_k{i}" for i in range(len(fk.parent_columns))]
+    refs = [f"_r{i}" for i in range(len(fk.columns))]
+    present = F.lit(True)
+    for r in refs:
+        present = present & F.col(r).isNotNull()
+    kept = judged.filter(F.size(RULES) == 0).select(
+        *[F.col(p).alias(k) for p, k in zip(fk.parent_columns, keys)],
+        *[F.col(c).alias(r) for c, r in zip(fk.columns, refs)])
+    count = kept.count()
+    for _ in range(max_rounds):
+        targets = kept.select(*[F.col(k).alias(r) for k, r in zip(keys, refs)])
+        nxt = pin(kept.filter(~present).unionByName(kept.filter(present).join(targets, refs, "left_semi")))
+        new_count = nxt.count()
+        kept = nxt
+        if new_count == count:
+            break
+        count = new_count
+    parents = kept.select(*[F.col(k).alias(p) for k, p in zip(keys, fk.parent_columns)])
+    return pin(foreign_key_rules(fk, judged, parents))
+
 def accepted(df: DataFrame) -> DataFrame:
     return df.filter(F.size(RULES) == 0).drop(RULES)
 
@@ -70,8 +101,7 @@ def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame
 
     ``accepted_parents`` supplies already-validated parent tables (for
     example stored master data) for tables not in ``tables``.  The payment
-    self-reference is resolved by repeating the check until the accepted set
-    stops shrinking; each round is checkpointed.
+    self-reference is settled by :func:`settle_self_reference`.
     """
     parents = dict(accepted_parents or {})
     verdicts: dict[str, DataFrame] = {}
@@ -89,17 +119,7 @@ def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame
             judged = foreign_key_rules(fk, judged, parents[fk.parent])
         judged = pin(judged)
         for fk in self_refs:
-            base = judged
-            current = base
-            count = current.filter(F.size(RULES) == 0).count()
-            for _ in range(max_rounds):
-                nxt = pin(foreign_key_rules(fk, base, accepted(current)))
-                new_count = nxt.filter(F.size(RULES) == 0).count()
-                current = nxt
-                if new_count == count:
-                    break
-                count = new_count
-            judged = current
+            judged = settle_self_reference(fk, judged, max_rounds)
         verdicts[table] = judged
         parents[table] = accepted(judged)
     return verdicts

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staykit.operators import rules as R
 from tests.conftest import spark_table
-from tests.test_golden_case import _booking, _bookings, _guests, _payments, _props, _room_types, _rooms, T0
+from tests.test_golden_case import _booking, _bookings, _guests, _pay, _payments, _props, _room_types, _rooms, T0
 
 UTC = dt.timezone.utc
 
@@ -118,3 +118,36 @@ def test_overlap_flags_equal_pair_members(spark, sf001):
     assert sorted(members.collect()) == sorted(flagged.collect())
     per_room = quality.overlap_pair_count_by_room(bookings).agg(F.sum("overlapping_pairs")).first()[0]
     assert per_room == pairs.count()
+
+
+def test_self_reference_rejects_whole_chains(spark, clean):
+    from staykit.plans.validation import RULES, validate
+
+    def pay(pid, related, amount="10.00"):
+        p = list(_pay(pid, 1, "refund", "refunded", amount, related))
+        p[2] = f"PAY-CHAIN-{pid}"
+        return tuple(p)
+
+    # Made-up payments: 101 <- 102 are fine; 104 breaks a range rule, so 103 -> 104
+    # and 105 -> 103 fall with it; 106 points at no payment and 107 -> 106; 109 is
+    # a repeated key, so both copies and 110 -> 109 are rejected; 108 has no reference.
+    rows = [pay(101, None), pay(102, 101), pay(103, 104), pay(104, None, "0.00"), pay(105, 103),
+            pay(106, 999), pay(107, 106), pay(108, None), pay(109, None), pay(109, None), pay(110, 109)]
+    verdicts = validate({"payments": spark_table(spark, rows, "payments")},
+                        accepted_parents={"bookings": clean["bookings"]})
+    got = sorted((r["payment_id"], "fk:related_payment_id" in r[RULES])
+                 for r in verdicts["payments"].select("payment_id", RULES).collect())
+
+    # Brute force: shrink the accepted set until every kept reference is kept.
+    ids = [r[0] for r in rows]
+    own_ok = {r[0] for r in rows if ids.count(r[0]) == 1 and r[6] > 0}
+    kept = set(own_ok)
+    while True:
+        nxt = {r[0] for r in rows if r[0] in own_ok and (r[10] is None or r[10] in kept)}
+        if nxt == kept:
+            break
+        kept = nxt
+    expected = sorted((r[0], r[10] is not None and r[10] not in kept) for r in rows)
+    assert got == expected
+    assert sorted(accepted_ids for (accepted_ids,) in
+                  verdicts["payments"].filter(F.size(RULES) == 0).select("payment_id").collect()) == [101, 102, 108]
