@@ -88,6 +88,8 @@ def settle_self_reference(fk: ForeignKey, judged: DataFrame, max_rounds: int = 1
         if new_count == count:
             break
         count = new_count
+    else:
+        raise RuntimeError(f"{fk.rule} did not settle in {max_rounds} rounds; raise max_rounds")
     parents = kept.select(*[F.col(k).alias(p) for k, p in zip(keys, fk.parent_columns)])
     return pin(foreign_key_rules(fk, judged, parents))
 
