@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,10 +32,18 @@ def build_session(app: str = "staykit", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs."""
+    """The shared folder the cluster names for checkpoints and job outputs.
+
+    A session on a ``local[...]`` master that names none gets a new temporary
+    folder; on a cluster that would hide files from other machines, so it is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="run-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(root))
     return str(root).rstrip("/")
 
 
@@ -65,6 +75,7 @@ def pin(df):
     """
     from pyspark import StorageLevel
 
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     pinned = cached.checkpoint(eager=True)
     cached.unpersist()
