@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staykit.session import scratch_path
+from staykit.session import pin, scratch_path
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -54,8 +54,9 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
             .sortWithinPartitions("h1", "h2", "slice", F.desc("doc_id"), "pos"))
     heads = runs.groupBy("h1", "h2", "slice").agg(F.max("doc_id").alias("first"),
                                                   F.count_distinct("doc_id").alias("n"))
-    repeated = (heads.groupBy("h1", "h2").agg(F.max("first").alias("keeper"), F.sum("n").alias("n"))
-                .where(F.col("n") >= min_docs).drop("n"))
+    # Pinned, so that the join below shuffles both of its sides and can split a line that is everywhere.
+    repeated = pin(heads.groupBy("h1", "h2").agg(F.max("first").alias("keeper"), F.sum("n").alias("n"))
+                   .where(F.col("n") >= min_docs).drop("n"))
     word = F.expr("cast(pos div 64 as int)").alias("word")
     bits = (seen.join(repeated, ["h1", "h2"]).where("doc_id < keeper")
             .groupBy("doc_id", "text_hash", word)
