@@ -93,12 +93,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def read_conversations(formatted: DataFrame) -> DataFrame:
     """The turns and the trained-on text of transcripts, read back from their markup.
 
-    Returns ``conv_id``, ``turns`` (role and text, placeholders left as they are)
-    and ``loss_text``: everything under the loss mask, unescaped.
+    Returns ``conv_id``, ``formatted``, ``turns`` (role and text, placeholders left as
+    they are) and ``loss_text``: everything under the loss mask, unescaped.
     """
     segments = F.split("formatted", "</turn>\n", -1)
     turns = F.transform(F.slice(segments, F.lit(1), F.size(segments) - 1), lambda s: F.struct(
         unescape(F.substring_index(F.substring_index(s, '">', 1), '"', -1)).alias("role"),
         unescape(F.substr(s, F.instr(s, '">') + 2)).alias("text")))
     spans = F.transform("loss_spans", lambda s: F.substr(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int")))
-    return formatted.select("conv_id", turns.alias("turns"), unescape(F.concat_ws("", spans)).alias("loss_text"))
+    return formatted.select("conv_id", "formatted", turns.alias("turns"), unescape(F.concat_ws("", spans)).alias("loss_text"))

@@ -32,15 +32,13 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats plain-text turns and digests what reads back from the transcripts."""
-    formatted = chat.format_conversations(turns.withColumn("content", chat.text_parts(F.col("text"))))
-    read = chat.read_conversations(formatted).join(
-        formatted.select(F.col("conv_id").alias("id"), F.length("formatted").cast("long").alias("formatted_chars")),
-        F.col("conv_id").eqNullSafe(F.col("id")))
+    read = chat.read_conversations(
+        chat.format_conversations(turns.withColumn("content", chat.text_parts(F.col("text")))))
     said = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), _sha256(said).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"), _sha256(F.col("loss_text")).alias("loss_sha256"),
-        "formatted_chars")
+        F.length("formatted").cast("long").alias("formatted_chars"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
