@@ -21,6 +21,8 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
+from staykit.llm.batches import small_batches
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Longest part, in characters or bytes, that is encoded at once.
@@ -85,7 +87,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, with_ids: bool = True) -> Da
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TreeEncoder(rank_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch["text"]:
                 ids = encoder.encode(text or "")
