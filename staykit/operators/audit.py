@@ -37,13 +37,16 @@ def latest_change(changes: DataFrame, order: tuple[str, ...] = ("changed_at", "c
                   columns: list[str] | None = None) -> DataFrame:
     """Per booking, the feed row that is last by ``order`` (latest changed_at, then change_id).
 
-    ``max(struct(order..., columns...))`` is a map-side combinable aggregate;
-    because the order columns identify a change, the maximum is that row.
+    ``max(struct(order..., columns...))`` is a map-side combinable aggregate.  Of
+    re-delivered copies of a change the first received counts, so the feed
+    need not be made distinct before.
     """
     columns = columns or [c for c in changes.columns if c not in ("booking_id",) + tuple(order)]
+    received = ([F.coalesce(-F.unix_micros("received_at"), F.lit((1 << 63) - 1)).alias("_earliest")]
+                if "received_at" in changes.columns else [])
     return (changes.groupBy("booking_id")
-            .agg(F.max(F.struct(*order, *columns)).alias("_c"))
-            .select("booking_id", "_c.*"))
+            .agg(F.max(F.struct(*order, *received, *columns)).alias("_c"))
+            .select("booking_id", *[F.col(f"_c.{c}") for c in (*order, *columns)]))
 
 
 def apply_booking_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def apply_booking_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     becomes its ``changed_at`` and ``created_at`` stays (a new booking gets its
     ``booked_at``).  Bookings without a newer change keep their stored row.
     """
-    latest = latest_change(distinct_changes(changes), columns=BOOKING_FIELD_NAMES)
+    latest = latest_change(changes, columns=BOOKING_FIELD_NAMES)
     feed = latest.select("booking_id", "changed_at",
                          *[F.col(c).alias(f"_new_{c}") for c in BOOKING_FIELD_NAMES])
     stored = bookings.select(*BOOKING_TABLE_COLUMNS).withColumn("_stored", F.lit(True))
@@ -81,10 +84,11 @@ def booking_state_as_of(bookings: DataFrame, changes: DataFrame,
     """
     state = ["booking_status", "agreed_nightly_rate", "check_in_date", "check_out_date", "cancelled_at"]
     snap = bookings.select("booking_id", F.col("updated_at").alias("state_time"), F.lit(0).alias("_src"),
-                           F.lit(None).cast("long").alias("change_id"), *state)
-    feed = (distinct_changes(changes).filter(F.col("changed_at") <= instant_literal(as_of))
+                           F.lit(None).cast("long").alias("change_id"),
+                           F.lit(None).cast("timestamp").alias("received_at"), *state)
+    feed = (changes.filter(F.col("changed_at") <= instant_literal(as_of))
             .select("booking_id", F.col("changed_at").alias("state_time"), F.lit(1).alias("_src"),
-                    "change_id", *state))
+                    "change_id", "received_at", *state))
     winner = latest_change(snap.unionByName(feed), order=("state_time", "_src", "change_id"), columns=state)
     return winner.select("booking_id", *state, "state_time")
 
@@ -97,9 +101,9 @@ def status_history_from_changes(changes: DataFrame) -> DataFrame:
     later row whose status differs exactly from the previous row's adds one.
     Intermediate steps are kept, unlike a before/after comparison.
     """
-    rows = distinct_changes(changes).select("booking_id", "change_id", "changed_at", "booking_status")
+    rows = distinct_changes(changes.select("change_id", "received_at", "booking_id", "changed_at", "booking_status"))
     order = Window.partitionBy("booking_id").orderBy("changed_at", "change_id")
-    rows = rows.select("*", F.lag("booking_status").over(order).alias("previous_status"),
+    rows = rows.drop("received_at").select("*", F.lag("booking_status").over(order).alias("previous_status"),
                        F.row_number().over(order).alias("_pos"))
     keep = (F.col("_pos") == 1) | ~F.col("previous_status").eqNullSafe(F.col("booking_status"))
     return rows.filter(keep).select(
@@ -157,8 +161,7 @@ def apply_updates(target: DataFrame, updates: DataFrame, now, key: str = "bookin
 
 def latest_updates_for(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """Per stored booking, its feed row with the greatest change_id (re-deliveries once)."""
-    latest = latest_change(distinct_changes(changes).drop("changed_at", "received_at", "operation"),
-                           order=("change_id",), columns=BOOKING_FIELD_NAMES)
+    latest = latest_change(changes, order=("change_id",), columns=BOOKING_FIELD_NAMES)
     return latest.join(bookings.select("booking_id"), "booking_id", "left_semi")
 
 

@@ -186,14 +186,14 @@ def cancellation_deposits(bookings: DataFrame) -> DataFrame:
 def refund_events(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Refunds of cancelled bookings' captured deposits that are not yet recorded.
 
-    Per booking the earliest captured deposit (by processed_at, then
+    Per booking the earliest captured deposit (by processed_at, undated last, then
     payment_id) is refunded in full an hour after cancellation and linked to
     it.  References already present in ``payments`` are skipped.
     """
     deposits = (payments.filter((F.col("payment_type") == "deposit") & (F.col("payment_status") == "captured"))
                 .select("booking_id", "processed_at", "payment_id", "amount").distinct())
     earliest = (deposits.groupBy("booking_id")
-                .agg(F.min(F.struct("processed_at", "payment_id", "amount")).alias("_d"))
+                .agg(F.min(F.struct(F.isnull("processed_at").alias("undated"), "processed_at", "payment_id", "amount")).alias("_d"))
                 .select("booking_id", F.col("_d.payment_id").alias("related_payment_id"),
                         F.col("_d.amount").alias("amount")))
     cancelled = bookings.filter((F.col("booking_status") == CANCELLED) & F.col("cancelled_at").isNotNull())

@@ -1,13 +1,9 @@
 """Guest identity resolution: connected groups of guest records.
 
 Two guest records are linked when their normalised emails or phone numbers
-are equal; clusters are the connected components of those links.  They are
-found by alternating minimum-label propagation on the bipartite graph of
-guests and contact values: each value takes the smallest label of its guests,
-each guest the smallest label of its values, until nothing changes.  Each
-round is two map-side-combined aggregations and two equi-joins, and is
-checkpointed so lineage stays short.  No pairs of guests are ever formed, so a
-contact value shared by a large share of the guests costs one aggregate row.
+are equal; clusters are the connected components of those links.  Every guest
+is linked to the first guest with the same contact value, so no pairs of guests
+are formed and a value shared by a large share of the guests adds one row each.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staykit.session import pin
+from staykit.operators.components import connected_components
 
 
 def normalized_email(email: Column) -> Column:
@@ -40,26 +36,13 @@ def contact_links(guests: DataFrame) -> DataFrame:
     return email.unionByName(phone).filter(F.col("contact").isNotNull()).distinct()
 
 
-def guest_identity_clusters(guests: DataFrame, max_rounds: int = 100) -> DataFrame:
+def guest_identity_clusters(guests: DataFrame) -> DataFrame:
     """One row per guest: cluster_id (smallest guest_id of its cluster) and cluster_size."""
-    links = pin(contact_links(guests))
-    labels = pin(links.select("guest_id").distinct().withColumn("label", F.col("guest_id")))
-    for _ in range(max_rounds):
-        contact_label = (links.join(labels, "guest_id")
-                         .groupBy("contact").agg(F.min("label").alias("contact_label")))
-        proposed = (links.join(contact_label, "contact")
-                    .groupBy("guest_id").agg(F.min("contact_label").alias("proposed")))
-        updated = (labels.join(proposed, "guest_id", "left")
-                   .select("guest_id", F.least("label", "proposed").alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed")))
-        updated = pin(updated)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity clusters did not converge; raise max_rounds")
-    everyone = guests.select("guest_id").distinct().join(labels, "guest_id", "left").select(
-        "guest_id", F.coalesce(F.col("label"), F.col("guest_id")).alias("cluster_id"))
+    links = contact_links(guests)
+    first = links.groupBy("contact").agg(F.min("guest_id").alias("first_guest"))
+    clusters = connected_components(links.join(first, "contact"), "guest_id", "first_guest")
+    everyone = guests.select("guest_id").distinct().join(
+        clusters.withColumnRenamed("node", "guest_id"), "guest_id", "left").select(
+        "guest_id", F.coalesce(F.col("component"), F.col("guest_id")).alias("cluster_id"))
     sizes = everyone.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return everyone.join(sizes, "cluster_id").select("guest_id", "cluster_id", "cluster_size")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staykit.functions.time import lead_time_days, nights, season
 from staykit.schema import CANCELLED, DEFAULT_ZONE
+from staykit.session import pin
 
 RESOLVED = ("checked_out", "cancelled", "no_show")
 OPEN = ("pending", "confirmed")
@@ -51,9 +52,8 @@ def risk_pipeline(reg_param: float = 0.01) -> Pipeline:
     ])
 
 
-def train_risk_model(bookings: DataFrame, tz=DEFAULT_ZONE) -> PipelineModel:
-    resolved = risk_features(bookings, tz).filter(F.col("booking_status").isin(*RESOLVED))
-    return risk_pipeline().fit(resolved)
+def train_risk_model(features: DataFrame) -> PipelineModel:
+    return risk_pipeline().fit(features.filter(F.col("booking_status").isin(*RESOLVED)))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -63,7 +63,10 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def cancellation_risk_model(current_bookings: DataFrame, tz=DEFAULT_ZONE) -> DataFrame:
-    """Cancellation probability of every open booking, from a model of resolved ones."""
-    model = train_risk_model(current_bookings, tz)
-    open_ = risk_features(current_bookings, tz).filter(F.col("booking_status").isin(*OPEN))
-    return score(model, open_).select("booking_id", "booking_status", "cancel_probability")
+    """Cancellation probability of every open booking, from a model of resolved ones.
+
+    The narrow features are stored once; fitting reads them many times.
+    """
+    features = pin(risk_features(current_bookings, tz))
+    open_ = features.filter(F.col("booking_status").isin(*OPEN))
+    return score(train_risk_model(features), open_).select("booking_id", "booking_status", "cancel_probability")

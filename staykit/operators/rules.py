@@ -193,10 +193,20 @@ def parent_keys(fk: ForeignKey, parent: DataFrame) -> DataFrame:
     return parent.select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)]).distinct()
 
 
+def missing_keys(fk: ForeignKey, child: DataFrame, parent: DataFrame) -> DataFrame:
+    """Distinct references of ``child`` without a parent; a null part is no reference.
+
+    The references are made distinct before they meet the parents, so one that
+    very many rows share costs a single row in the join.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns])
+    return (child.filter(present).select(*fk.columns).distinct()
+            .join(parent_keys(fk, parent), list(fk.columns), "left_anti"))
+
+
 def missing_parent(fk: ForeignKey, child: DataFrame, parent: DataFrame) -> DataFrame:
     """Child rows whose non-null reference has no parent row with all its values."""
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns])
-    return child.filter(present).join(parent_keys(fk, parent), list(fk.columns), "left_anti")
+    return child.join(missing_keys(fk, child, parent), list(fk.columns), "left_semi")
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:

@@ -295,7 +295,7 @@ def append_payment_ledger(spark: SparkSession, store_root: str, ledger: DataFram
     store = TableStore(spark, store_root)
     stored = store.read_log("derived_payments", ledger.schema)
     fresh = ledger.join(stored.select("payment_reference"), "payment_reference", "left_anti")
-    store.append("derived_payments", fresh)
+    store.append("derived_payments", fresh.select(*ledger.columns))
     return store.read_log("derived_payments", ledger.schema)
 
 

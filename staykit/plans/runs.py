@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.operators import audit, derive, identity, load, model, quality, reports, risk
+from staykit.operators import audit, derive, identity, load, model, quality, receivables, reports, risk
 from staykit.operators import rules as R
 from staykit.plans import jobs
 from staykit.plans.store import TableStore
@@ -33,14 +33,14 @@ def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_tables(spark, root, *CORE_TABLES)
 
 
-def _daily(spark: SparkSession, root: str) -> DataFrame:
+def _daily(spark: SparkSession, root: str, start=model.CALENDAR_START, end=model.CALENDAR_END) -> DataFrame:
     return model.daily_property_performance(_t(spark, root, "hotel_properties"), _t(spark, root, "rooms"),
-                                            _t(spark, root, "bookings"))
+                                            _t(spark, root, "bookings"), start, end)
 
 
 def _feed_glob(root: str) -> str:
-    # A glob lets the file stream source read one dataset of a shared folder.
-    return table_path(root, FEED).replace(".parquet", "*.parquet")
+    # A glob lets the file stream source read one dataset of a shared folder; this one matches only its exact name.
+    return table_path(root, FEED).removesuffix("t") + "[t]"
 
 
 # --- derivations ---------------------------------------------------------------------
@@ -83,7 +83,8 @@ def refund_events(spark, root):
 
 
 def derive_payment_ledger(spark, root):
-    return derive.derive_payment_ledger(_t(spark, root, "bookings"))
+    return jobs.append_payment_ledger(spark, scratch_path(spark, "ledger"),
+                                      derive.derive_payment_ledger(_t(spark, root, "bookings")))
 
 
 def payments_deduplicated(spark, root):
@@ -116,8 +117,21 @@ def property_monthly_performance(spark, root):
     return reports.property_monthly_performance(_daily(spark, root))
 
 
-def portfolio_kpis(spark, root):
-    return reports.portfolio_kpis(_daily(spark, root), "2024-01-01", "2024-12-31")
+def portfolio_kpis(spark, root, start="2024-01-01", end="2024-12-31"):
+    return reports.portfolio_kpis(_daily(spark, root, start, end), start, end)
+
+
+def outstanding_balance_by_arrival(spark, root):
+    return receivables.outstanding_balance_by_arrival(_t(spark, root, "bookings"), _t(spark, root, "payments"))
+
+
+def booking_pace_by_stay_month(spark, root):
+    current = audit.apply_booking_changes(_t(spark, root, "bookings"), _t(spark, root, FEED))
+    return receivables.booking_pace_by_stay_month(current)
+
+
+def stay_calendar(spark, root):
+    return model.stay_calendar(_t(spark, root, "bookings"))
 
 
 def property_performance(spark, root):

@@ -39,6 +39,11 @@ def new_version() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -62,12 +67,14 @@ class TableStore:
     def manifest(self) -> DataFrame:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def current_version(self) -> str | None:
-        row = self.manifest().agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+        """The version published last, whenever its writing began."""
+        return self.manifest().agg(F.max_by("version", F.struct("published_at", "version"))).first()[0]
 
     def table_paths(self, version: str | None = None) -> dict[str, str]:
         version = version or self.current_version()
@@ -86,8 +93,8 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
             return reader.parquet(self.log_path(table))
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or not _is_missing(error):
                 raise
             return self.spark.createDataFrame([], schema)
 
@@ -101,7 +108,12 @@ class TableStore:
         return path
 
     def publish(self, version: str, paths: dict[str, str], keep_from: str | None = None) -> None:
-        """Make ``version`` current.  Tables not in ``paths`` are carried over from ``keep_from``."""
+        """Make ``version`` current.  Tables not in ``paths`` are carried over from ``keep_from``.
+
+        Fails if another version has replaced ``keep_from`` meanwhile, since its tables would be lost.
+        """
+        if keep_from and self.current_version() != keep_from:
+            raise RuntimeError(f"another version was published after {keep_from}; run the job again on it")
         carried = self.table_paths(keep_from) if keep_from else {}
         entries = {**carried, **paths}
         now = _dt.datetime.now(_dt.timezone.utc)
@@ -122,4 +134,15 @@ class TableStore:
         df.write.mode("append").parquet(self.log_path(table))
 
     def quarantine(self, table: str, df: DataFrame) -> None:
+        """Set rows aside, except those already there from an earlier run over the same input."""
+        columns = sorted(c for c in df.columns if c != "quarantined_at")
+        digest = [F.xxhash64(*columns).alias("_h1"), F.xxhash64(F.lit(1), *columns).alias("_h2")]
+        known = self.spark.createDataFrame([], df.schema)
+        try:
+            known = self.spark.read.schema(df.schema).parquet(self.quarantine_path(table))
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
+        df = (df.select("*", *digest).join(known.select(*digest).distinct(), ["_h1", "_h2"], "left_anti")
+              .select(*df.columns))
         df.write.mode("append").parquet(self.quarantine_path(table))

@@ -48,57 +48,48 @@ def own_rules(table: str, df: DataFrame) -> DataFrame:
 
 
 def foreign_key_rules(fk: ForeignKey, child: DataFrame, accepted_parent: DataFrame) -> DataFrame:
-    """Flag children whose non-null reference has no accepted parent."""
-    flag = "_fk_found"
-    keys = R.parent_keys(fk, accepted_parent).withColumn(flag, F.lit(True))
-    joined = child.join(keys, list(fk.columns), "left")
-    present = F.lit(True)
-    for c in fk.columns:
-        present = present & F.col(c).isNotNull()
-    broken = present & F.col(flag).isNull()
-    return _add(joined, F.when(broken, F.array(F.lit(fk.rule))).otherwise(F.array().cast("array<string>"))) \
-        .drop(flag)
+    """Flag children whose non-null reference has no accepted parent.
+
+    Only the distinct references meet the parents; the rows are flagged from the few that are missing.
+    """
+    return _flag_by_key(child, R.missing_keys(fk, child, accepted_parent), list(fk.columns), fk.rule)
 
 
-def settle_self_reference(fk: ForeignKey, judged: DataFrame, max_rounds: int = 10) -> DataFrame:
+def settle_self_reference(fk: ForeignKey, judged: DataFrame) -> DataFrame:
     """Flag rows whose reference into their own table has no accepted row.
 
-    A row is accepted when it breaks no other rule and its reference, if
-    any, points at an accepted row; rejecting one row can reject the rows
-    that point at it, so the accepted rows are found as a fixed point.  Each
-    round keeps the (key, reference) pairs whose reference is still among
-    the kept keys, a semi-join of a narrow table that only shrinks; the kept
-    pairs are checkpointed, so a round rewrites two columns rather than the
-    whole table, and the wide rows meet the settled keys in one join.
+    A row is accepted when it breaks no other rule and its reference, if any, points at an accepted row, so
+    a bad row rejects the whole chain behind it.  Chains are followed on a narrow table of the rows that
+    have a reference.  Each round takes over the verdict of the row pointed at, or else points to where
+    that one points, which halves all chains.  When a round settles nothing, only rings of references
+    remain; no row of a ring is missing, so they are accepted.
     """
-    keys = [f"_k{i}" for i in range(len(fk.parent_columns))]
-    refs = [f"_r{i}" for i in range(len(fk.columns))]
     present = F.lit(True)
-    for r in refs:
-        present = present & F.col(r).isNotNull()
-    kept = judged.filter(F.size(RULES) == 0).select(
-        *[F.col(p).alias(k) for p, k in zip(fk.parent_columns, keys)],
-        *[F.col(c).alias(r) for c, r in zip(fk.columns, refs)])
-    count = kept.count()
-    for _ in range(max_rounds):
-        targets = kept.select(*[F.col(k).alias(r) for k, r in zip(keys, refs)])
-        nxt = pin(kept.filter(~present).unionByName(kept.filter(present).join(targets, refs, "left_semi")))
-        new_count = nxt.count()
-        kept = nxt
-        if new_count == count:
-            break
-        count = new_count
-    else:
-        raise RuntimeError(f"{fk.rule} did not settle in {max_rounds} rounds; raise max_rounds")
-    parents = kept.select(*[F.col(k).alias(p) for k, p in zip(keys, fk.parent_columns)])
-    return pin(foreign_key_rules(fk, judged, parents))
+    for c in fk.columns:
+        present = present & F.col(c).isNotNull()
+    clean = judged.filter(F.size(RULES) == 0).select(
+        F.struct(*[F.col(p).alias(f"k{i}") for i, p in enumerate(fk.parent_columns)]).alias("key"),
+        F.when(present, F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(fk.columns)])).alias("ref"))
+    known = clean.select(F.col("key").alias("ref"), F.col("ref").isNull().alias("ends")).distinct()
+    chains = pin(clean.filter("ref is not null").join(known, "ref", "left")
+                 .select("key", "ref", F.when(F.col("ends").isNull(), False).when(F.col("ends"), True).alias("good")))
+    open_rows, before = chains.filter("good is null").count(), None
+    while open_rows and open_rows != before:
+        ahead = chains.select(F.col("key").alias("ref"), F.col("ref").alias("next"), F.col("good").alias("found"))
+        chains = pin(chains.join(ahead, "ref", "left").select(
+            "key", F.when(F.col("good").isNull(), F.col("next")).otherwise(F.col("ref")).alias("ref"),
+            F.coalesce("good", "found").alias("good")))
+        before, open_rows = open_rows, chains.filter("good is null").count()
+    settled = clean.join(chains.filter(~F.col("good")).select("key"), "key", "left_anti").select(
+        *[F.col(f"key.k{i}").alias(p) for i, p in enumerate(fk.parent_columns)])
+    return foreign_key_rules(fk, judged, settled)
+
 
 def accepted(df: DataFrame) -> DataFrame:
     return df.filter(F.size(RULES) == 0).drop(RULES)
 
 
-def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame] | None = None,
-             max_rounds: int = 10) -> dict[str, DataFrame]:
+def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Verdicts for each given table, parents first.
 
     ``accepted_parents`` supplies already-validated parent tables (for
@@ -121,7 +112,7 @@ def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame
             judged = foreign_key_rules(fk, judged, parents[fk.parent])
         judged = pin(judged)
         for fk in self_refs:
-            judged = settle_self_reference(fk, judged, max_rounds)
+            judged = settle_self_reference(fk, judged)
         verdicts[table] = judged
         parents[table] = accepted(judged)
     return verdicts

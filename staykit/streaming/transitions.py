@@ -3,8 +3,9 @@
 The history stream's event log is itself read as a stream; each upsert adds
 one and each retract removes one transition at its (hotel, local day, new
 status).  A streaming aggregation keeps the running sums in the state store
-and every micro-batch publishes the complete, bounded count table (hotels x
-days x statuses) as a new store version.
+and every micro-batch appends only the counts that it changed, with its number.
+The current count of a key is the one of the latest batch, so a batch that is
+repeated after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -12,28 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.plans.store import TableStore
 from staykit.schema import DEFAULT_ZONE
 from staykit.sources.tables import read_stream
 from staykit.streaming.history import LOG_SCHEMA, run_history_stream, transition_events
 
+COUNTS_SCHEMA = "property_id long, change_date date, new_status string, transitions long, batch_id long"
 
-def run_transition_counts(spark: SparkSession, log_path: str, store_root: str, checkpoint: str,
+
+def run_transition_counts(spark: SparkSession, log_path: str, counts_path: str, checkpoint: str,
                           tz=DEFAULT_ZONE) -> None:
     log = spark.readStream.schema(LOG_SCHEMA).parquet(log_path)
     counts = (transition_events(log, tz)
               .groupBy("property_id", "change_date", "new_status")
               .agg(F.sum("_sign").cast("long").alias("transitions")))
-    store = TableStore(spark, store_root)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write_version({"status_transition_counts": batch.filter(F.col("transitions") != 0)})
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(counts_path)
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (counts.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The latest count of every hotel, day and status that still has transitions."""
+    return (spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
+            .groupBy("property_id", "change_date", "new_status")
+            .agg(F.max_by("transitions", "batch_id").alias("transitions")).where("transitions <> 0"))
+
+
 def stream_status_transition_counts(spark: SparkSession, feed_path: str, work_root: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run history and count streams over a feed folder or glob; return the counts."""
@@ -41,4 +49,4 @@ def stream_status_transition_counts(spark: SparkSession, feed_path: str, work_ro
     log_path = f"{work_root}/history_log"
     run_history_stream(changes, log_path, f"{work_root}/_checkpoints/history")
     run_transition_counts(spark, log_path, f"{work_root}/counts", f"{work_root}/_checkpoints/counts")
-    return TableStore(spark, f"{work_root}/counts").read("status_transition_counts")
+    return current_counts(spark, f"{work_root}/counts")
