@@ -47,12 +47,14 @@ def own_rules(table: str, df: DataFrame) -> DataFrame:
     return out
 
 
-def foreign_key_rules(fk: ForeignKey, child: DataFrame, accepted_parent: DataFrame) -> DataFrame:
+def foreign_key_rules(fk: ForeignKey, child: DataFrame, accepted_parent: DataFrame,
+                      source: DataFrame | None = None) -> DataFrame:
     """Flag children whose non-null reference has no accepted parent.
 
     Only the distinct references meet the parents; the rows are flagged from the few that are missing.
+    ``source`` is the table that ``child`` was derived from, so that the references are read without its other checks.
     """
-    return _flag_by_key(child, R.missing_keys(fk, child, accepted_parent), list(fk.columns), fk.rule)
+    return _flag_by_key(child, R.missing_keys(fk, child if source is None else source, accepted_parent), list(fk.columns), fk.rule)
 
 
 def settle_self_reference(fk: ForeignKey, judged: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame
             if fk.parent == table:
                 self_refs.append(fk)
                 continue
-            judged = foreign_key_rules(fk, judged, parents[fk.parent])
+            judged = foreign_key_rules(fk, judged, parents[fk.parent], tables[table])
         judged = pin(judged)
         for fk in self_refs:
             judged = settle_self_reference(fk, judged)
