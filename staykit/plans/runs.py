@@ -38,9 +38,9 @@ def _daily(spark: SparkSession, root: str, start=model.CALENDAR_START, end=model
                                             _t(spark, root, "bookings"), start, end)
 
 
-def _feed_glob(root: str) -> str:
+def _stream_glob(root: str, name: str = FEED) -> str:
     # A glob lets the file stream source read one dataset of a shared folder; this one matches only its exact name.
-    return table_path(root, FEED).removesuffix("t") + "[t]"
+    return table_path(root, name).removesuffix("t") + "[t]"
 
 
 # --- derivations ---------------------------------------------------------------------
@@ -350,24 +350,23 @@ def status_history_diff(spark, root, now="2025-01-01T00:00:00+00:00"):
 # --- streams ----------------------------------------------------------------------------
 
 def booking_status_history_stream(spark, root):
-    return history.status_history_stream(spark, _feed_glob(root), scratch_path(spark, "history_stream"))
+    return history.status_history_stream(spark, _stream_glob(root), scratch_path(spark, "history_stream"))
 
 
 def dedupe_change_feed_stream(spark, root):
-    out = dedupe.dedupe_change_feed_stream(spark, _feed_glob(root), scratch_path(spark, "dedupe_stream"))
+    out = dedupe.dedupe_change_feed_stream(spark, _stream_glob(root), scratch_path(spark, "dedupe_stream"))
     return out.select("change_id", "booking_id", "changed_at", "received_at", "booking_status")
 
 
 def stream_status_transition_counts(spark, root):
-    return transitions.stream_status_transition_counts(spark, _feed_glob(root),
+    return transitions.stream_status_transition_counts(spark, _stream_glob(root),
                                                        scratch_path(spark, "transition_stream"))
 
 
 def stream_daily_performance(spark, root):
     return stream_daily.stream_daily_performance(
-        spark, _feed_glob(root), scratch_path(spark, "daily_stream"), _t(spark, root, "hotel_properties"),
-        _t(spark, root, "rooms"), _t(spark, root, "bookings"))
-
+        spark, _stream_glob(root), _stream_glob(root, "bookings"), scratch_path(spark, "daily_stream"),
+        _t(spark, root, "hotel_properties"), _t(spark, root, "rooms"))
 
 
 def sql_twins() -> dict[str, str]:

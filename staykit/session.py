@@ -55,8 +55,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def send_code_with_tasks(module_name: str) -> None:
     """Pickle the functions of ``module_name`` by value when Spark ships them to Python workers.
 
-    The pandas functions of the stateful streaming operators then run on
-    executors that do not have this package installed.
+    Pandas functions then run on executors that do not have this package installed.
     """
     import sys
 

@@ -1,228 +1,90 @@
 """Keep the daily hotel performance table current while booking changes stream in.
 
-The stream is joined to the booking snapshot (a stream-static join on
-``booking_id``) so each booking's state starts from its stored row.  State
-per booking is the winning version, by (changed_at, change_id), with the
-snapshot winning ties at its ``updated_at`` exactly as in
-:func:`staykit.operators.audit.apply_booking_changes`.  When a batch changes
-the winner, the old version's nights are retracted and the new version's
-added, so late and re-delivered rows are harmless.
-
-Each micro-batch then:
-
-1. expands its retract/add rows into signed nights per (hotel, day) and
-   writes them to ``deltas/month=.../batch_id=...`` (a replayed batch
-   overwrites only its own partitions);
-2. recomputes only the months those nights touch, from the base table of the
-   snapshot plus every delta of those months, and writes them under
-   ``daily/batch_id=.../month=...``;
-3. appends (month, path) rows to the month manifest.
-
-The current table is the base, with each month replaced by its latest
-recomputation.  It equals the batch daily table of the merged bookings.
+The booking snapshot is the stream's first input, read once, and the change feed its
+second.  A booking's latest version is the one that counts, as in
+:func:`staykit.operators.audit.apply_booking_changes`: the snapshot at its ``updated_at``,
+winning ties, and each change at its ``changed_at``.  When a micro-batch changes the latest version of a
+booking, the nights of the old one are taken away and those of the new one added, so
+late and re-delivered rows do no harm.
+
+A batch writes only the hotel days that it changes, as differences.  With the room
+inventory, their sums are the daily table of the merged bookings.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DecimalType
 
-from staykit.session import pin, send_code_with_tasks
 from staykit.functions.money import kpi_measures
 from staykit.functions.time import as_date
 from staykit.operators import model
-from staykit.schema import COMPLETED, DAILY_MONEY, MONEY
+from staykit.schema import COMPLETED, DAILY_MONEY
+from staykit.session import scratch_path
 from staykit.sources.tables import read_stream
-
-send_code_with_tasks(__name__)
-
-# Rows cross into Python as a few columns, the booking fields packed into one
-# JSON text with days since 1970 and cents: the per-group Arrow transfer costs
-# grow with the number of columns.
-DELTA_SCHEMA = "property_id long, check_in_day int, check_out_day int, rate_cents long, sign int"
-OUTPUT_COLUMNS = ["date_day", "property_id", "available_room_nights", "occupied_room_nights",
-                  "gross_room_revenue", "occupancy_rate_pct", "adr", "revpar"]
-
-
-def _value(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v
-
-
-def _version(payload: str) -> dict:
-    v = json.loads(payload)
-    return {"status": v.get("booking_status"), "property_id": v.get("property_id"),
-            "check_in": v.get("check_in_day"), "check_out": v.get("check_out_day"), "rate": v.get("rate_cents")}
-
-
-def _contribution(version: dict | None) -> tuple | None:
-    if not version or version["status"] != COMPLETED:
-        return None
-    if version["check_in"] is None or version["check_out"] is None or version["check_out"] <= version["check_in"]:
-        return None
-    return version["property_id"], version["check_in"], version["check_out"], version["rate"]
-
-
-def track_booking(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = json.loads(state.get[0]) if state.exists else None
-    started = state.exists
-    best = None
-    for pdf in batches:
-        if not started:
-            started = True
-            snapshot = _value(pdf["snapshot"].iat[0])
-            if snapshot is not None:
-                current = {"pos": [int(pdf["s_updated_at_us"].iat[0]), 1, 0], **_version(snapshot)}
-        i = int(np.lexsort((pdf["change_id"].to_numpy(), pdf["changed_at_us"].to_numpy()))[-1])
-        pos = [int(pdf["changed_at_us"].iat[i]), 0, int(pdf["change_id"].iat[i])]
-        if best is None or pos > best["pos"]:
-            best = {"pos": pos, **_version(pdf["version"].iat[i])}
-    if best is None or (current is not None and best["pos"] <= current["pos"]):
-        if current is not None:
-            state.update((json.dumps(current),))
-        return
-    out = []
-    old, new = _contribution(current), _contribution(best)
-    if old != new:
-        if old is not None:
-            out.append((*old, -1))
-        if new is not None:
-            out.append((*new, 1))
-    state.update((json.dumps(best),))
-    if out:
-        yield pd.DataFrame(out, columns=["property_id", "check_in_day", "check_out_day", "rate_cents", "sign"])
-
-
-def _packed() -> F.Column:
-    """The stay-relevant booking fields as one JSON text (days since 1970, cents)."""
-    return F.to_json(F.struct(
-        "booking_status", "property_id",
-        F.unix_date("check_in_date").alias("check_in_day"),
-        F.unix_date("check_out_date").alias("check_out_day"),
-        (F.col("agreed_nightly_rate") * 100).cast("long").alias("rate_cents")))
-
-
-def stay_deltas(changes: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Signed stay versions (+1 added, -1 retracted) per booking as the feed streams."""
-    snapshot = bookings.select("booking_id", F.unix_micros("updated_at").alias("s_updated_at_us"),
-                               _packed().alias("snapshot"))
-    feed = changes.select("booking_id", "change_id", F.unix_micros("changed_at").alias("changed_at_us"),
-                          _packed().alias("version"))
-    joined = feed.join(snapshot, "booking_id", "left")
-    deltas = joined.groupBy("booking_id").applyInPandasWithState(
-        track_booking, DELTA_SCHEMA, "version string", "append", GroupStateTimeout.NoTimeout)
-    return deltas.select(
-        "property_id",
-        F.date_from_unix_date("check_in_day").alias("check_in_date"),
-        F.date_from_unix_date("check_out_day").alias("check_out_date"),
-        (F.col("rate_cents").cast(DecimalType(14, 0)) / 100).cast(MONEY).alias("agreed_nightly_rate"),
-        "sign")
-
-
-def _month(day: F.Column) -> F.Column:
-    return F.date_format(day, "yyyy-MM")
-
-
-def _with_kpis(df: DataFrame, *extra: str) -> DataFrame:
-    return df.select(
-        "date_day", "property_id", "available_room_nights", "occupied_room_nights", "gross_room_revenue",
-        *extra, *kpi_measures(F.col("gross_room_revenue"), F.col("occupied_room_nights"),
-                      F.col("available_room_nights"), money_precision=14))
-
-
-class DailyTable:
-    """Folder layout and reader of the incrementally maintained daily table."""
-
-    def __init__(self, spark: SparkSession, root: str, start=model.CALENDAR_START, end=model.CALENDAR_END):
-        self.spark, self.root, self.start, self.end = spark, root.rstrip("/"), start, end
-
-    base_path = property(lambda self: f"{self.root}/base")
-    deltas_path = property(lambda self: f"{self.root}/deltas")
-    manifest_path = property(lambda self: f"{self.root}/months")
-
-    def write_base(self, properties: DataFrame, rooms: DataFrame, bookings: DataFrame) -> None:
-        """The daily table of the snapshot, written once per folder."""
-        from pyspark.errors import AnalysisException
-        try:
-            self.spark.read.parquet(self.base_path).limit(1).count()
-            return
-        except AnalysisException:
-            pass
-        base = model.daily_property_performance(properties, rooms, bookings, self.start, self.end)
-        (base.select(*OUTPUT_COLUMNS).withColumn("month", _month(F.col("date_day")))
-         .repartition("month").write.partitionBy("month").parquet(self.base_path))
-
-    def apply_batch(self, deltas: DataFrame, batch_id: int) -> None:
-        start, end = as_date(self.start), as_date(self.end)
-        first = F.greatest(F.col("check_in_date"), F.lit(start))
-        last = F.least(F.date_sub("check_out_date", 1), F.lit(end))
-        # sequence() would count backwards for a stay outside the calendar.
-        inside = deltas.filter((F.col("check_out_date") > F.lit(start)) & (F.col("check_in_date") <= F.lit(end)))
-        nights = inside.select("property_id", "sign", "agreed_nightly_rate",
-                               F.explode(F.sequence(first, last)).alias("date_day"))
-        nights = nights.filter(F.col("date_day").between(F.lit(start), F.lit(end)))
-        per_day = (nights.groupBy("property_id", "date_day")
-                   .agg(F.sum("sign").cast("long").alias("d_nights"),
-                        F.sum(F.col("sign") * F.col("agreed_nightly_rate")).cast(DecimalType(22, 2))
-                        .alias("d_revenue"))
-                   .withColumn("month", _month(F.col("date_day")))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        per_day = pin(per_day)
-        months = [r["month"] for r in per_day.select("month").distinct().collect()]
-        if not months:
-            return
-        (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "batch_id").parquet(self.deltas_path))
-        all_deltas = (self.spark.read.parquet(self.deltas_path).filter(F.col("month").isin(months))
-                      .groupBy("property_id", "date_day")
-                      .agg(F.sum("d_nights").alias("d_nights"), F.sum("d_revenue").alias("d_revenue")))
-        base = self.spark.read.parquet(self.base_path).filter(F.col("month").isin(months))
-        updated = base.join(all_deltas, ["property_id", "date_day"], "left").select(
-            "date_day", "property_id", "available_room_nights",
-            (F.col("occupied_room_nights") + F.coalesce("d_nights", F.lit(0))).cast("long")
-            .alias("occupied_room_nights"),
-            (F.col("gross_room_revenue") + F.coalesce("d_revenue", F.lit(0))).cast(DAILY_MONEY)
-            .alias("gross_room_revenue"),
-            "month")
-        path = f"{self.root}/daily/batch_id={batch_id}"
-        (_with_kpis(updated, "month").write.mode("overwrite").partitionBy("month").parquet(path))
-        entries = [(m, f"{path}/month={m}", batch_id) for m in months]
-        (self.spark.createDataFrame(entries, "month string, path string, batch_id long")
-         .coalesce(1).write.mode("append").parquet(self.manifest_path))
-
-    def read(self) -> DataFrame:
-        from pyspark.errors import AnalysisException
-        base = self.spark.read.parquet(self.base_path)
-        try:
-            manifest = self.spark.read.parquet(self.manifest_path)
-        except AnalysisException:
-            return base.select(*OUTPUT_COLUMNS)
-        latest = (manifest.groupBy("month").agg(F.max(F.struct("batch_id", "path")).alias("_m"))
-                  .select("month", "_m.path").collect())
-        if not latest:
-            return base.select(*OUTPUT_COLUMNS)
-        replaced = [r["month"] for r in latest]
-        kept = base.filter(~F.col("month").isin(replaced)).select(*OUTPUT_COLUMNS)
-        fresh = self.spark.read.parquet(*[r["path"] for r in latest]).select(*OUTPUT_COLUMNS)
-        return kept.unionByName(fresh)
-
-
-def stream_daily_performance(spark: SparkSession, feed_path: str, work_root: str, properties: DataFrame,
-                             rooms: DataFrame, bookings: DataFrame,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run (or resume) the daily-performance stream and return the current daily table."""
-    table = DailyTable(spark, f"{work_root}/daily_performance")
-    table.write_base(properties, rooms, bookings)
-    changes = read_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    query = (stay_deltas(changes, bookings).writeStream.foreachBatch(table.apply_batch)
-             .option("checkpointLocation", f"{work_root}/_checkpoints/daily").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.read()
+from staykit.streaming.batches import BatchTable, booking_versions, run_batches
+
+STAY = ["property_id", "booking_status", "check_in_date", "check_out_date", "agreed_nightly_rate"]
+DIFFERENCES_SCHEMA = "property_id long, date_day date, nights long, revenue decimal(22,2)"
+
+# A stored booking comes after every change of the same instant, and one without a time after all changes.
+_LAST_ID = (1 << 63) - 1
+_LAST_TIME = "timestamp '9999-12-31 00:00:00'"
+
+
+def stay_differences(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Completed stays that a micro-batch adds (``sign`` 1) or takes away (-1); both inputs are streams."""
+    stored = bookings.select("booking_id", F.coalesce("updated_at", F.expr(_LAST_TIME)).alias("changed_at"),
+                             F.lit(_LAST_ID).alias("change_id"), F.lit(None).cast("timestamp").alias("received_at"), *STAY)
+    feed = changes.where("changed_at is not null").select("booking_id", "changed_at", "change_id", "received_at", *STAY)
+
+    def latest(versions: str, sign: int) -> Column:
+        last = F.get(F.col(versions), F.size(versions) - 1)
+        return F.struct(*[last[c].alias(c) for c in STAY], F.lit(sign).alias("sign"))
+
+    versions = booking_versions(stored.union(feed), STAY)
+    stays = (versions.select(latest("before", -1).alias("old"), latest("after", 1).alias("new"))
+             .where(~F.col("old").dropFields("sign").eqNullSafe(F.col("new").dropFields("sign")))
+             .select(F.explode(F.array("old", "new")).alias("stay")).select("stay.*"))
+    return stays.where((F.col("booking_status") == COMPLETED) & (F.col("check_out_date") > F.col("check_in_date")))
+
+
+def day_differences(stays: DataFrame, start, end) -> DataFrame:
+    """Nights and revenue that signed stays add per hotel and day of the calendar."""
+    start, end = F.lit(as_date(start)), F.lit(as_date(end))
+    # sequence() would count backwards for a stay outside the calendar.
+    inside = stays.where((F.col("check_out_date") > start) & (F.col("check_in_date") <= end))
+    days = F.sequence(F.greatest("check_in_date", start), F.least(F.date_sub("check_out_date", 1), end))
+    return (inside.select("property_id", "sign", "agreed_nightly_rate", F.explode(days).alias("date_day"))
+            .groupBy("property_id", "date_day")
+            .agg(F.sum("sign").alias("nights"),
+                 F.sum(F.col("sign") * F.col("agreed_nightly_rate")).cast("decimal(22,2)").alias("revenue"))
+            .where("nights <> 0 or revenue <> 0"))
+
+
+def daily_table(properties: DataFrame, rooms: DataFrame, differences: DataFrame, start, end) -> DataFrame:
+    """The daily table of all hotels with rooms, from the summed differences of each day."""
+    empty = (model.property_inventory(rooms).join(properties.select("property_id"), "property_id")
+             .select("*", F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("date_day")))
+    sums = differences.groupBy("property_id", "date_day").agg(F.sum("nights").alias("nights"),
+                                                              F.sum("revenue").alias("revenue"))
+    days = empty.join(sums, ["property_id", "date_day"], "left").select(
+        "date_day", "property_id", "available_room_nights",
+        F.coalesce("nights", F.lit(0)).cast("long").alias("occupied_room_nights"),
+        F.coalesce("revenue", F.lit(0)).cast(DAILY_MONEY).alias("gross_room_revenue"))
+    return days.select("*", *kpi_measures(F.col("gross_room_revenue"), F.col("occupied_room_nights"),
+                                          F.col("available_room_nights"), money_precision=14))
+
+
+def stream_daily_performance(spark: SparkSession, feed_path: str, bookings_path: str, work_root: str,
+                             properties: DataFrame, rooms: DataFrame, max_files_per_trigger: int | None = None,
+                             start=model.CALENDAR_START, end=model.CALENDAR_END) -> DataFrame:
+    """Run (or resume) the daily-performance stream; write and return the current daily table."""
+    table = BatchTable(spark, f"{work_root}/daily_differences", DIFFERENCES_SCHEMA)
+    stays = stay_differences(read_stream(spark, bookings_path, "bookings", max_files_per_trigger),
+                             read_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger))
+    run_batches(stays, lambda batch, batch_id: table.add(day_differences(batch, start, end), batch_id),
+                f"{work_root}/_checkpoints/daily")
+    path = scratch_path(spark, "daily-performance")
+    daily_table(properties, rooms, table.read(), start, end).write.parquet(path)
+    return spark.read.parquet(path)

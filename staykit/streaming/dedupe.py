@@ -1,82 +1,43 @@
 """Remove re-delivered rows from the change feed stream.
 
-A change delivered again keeps its ``change_id`` and content (so also its
-booking) with a later ``received_at``.  State per booking records the change
-ids already emitted; the first batch that sees a change emits its earliest
-copy, later copies are dropped however late they come.  Nothing is dropped
-for lateness, so the state keeps every change id (use a RocksDB state store
-at scale).
+A change delivered again keeps its ``change_id`` and content, so also its
+booking and ``changed_at``, with a later ``received_at``.  Each micro-batch keeps the
+earliest copy of its changes and leaves out those already stored.  For that it reads
+two id columns, from the oldest change of the batch on.  Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from staykit.session import send_code_with_tasks
 from staykit.schema import SCHEMAS
 from staykit.sources.tables import read_stream
+from staykit.streaming.batches import BatchTable, run_batches
 
-send_code_with_tasks(__name__)
-
-_KEYS = ["booking_id", "change_id"]
-_PAYLOAD = [c for c in SCHEMAS["booking_changes"].fieldNames() if c not in _KEYS + ["received_at"]]
-_TIMESTAMPS = [f.name for f in SCHEMAS["booking_changes"].fields
-               if f.name in _PAYLOAD and f.dataType.typeName() == "timestamp"]
-# The other columns cross into Python as one JSON text (instants as
-# microseconds), which converts from Arrow far faster than many typed columns.
-WIRE_SCHEMA = "booking_id long, change_id long, received_at_us long, payload string"
-_PAYLOAD_SCHEMA = ", ".join(
-    f"{c} long" if c in _TIMESTAMPS else f"{c} {SCHEMAS['booking_changes'][c].dataType.simpleString()}"
-    for c in _PAYLOAD)
-
+FEED = SCHEMAS["booking_changes"]
+KEYS = ["booking_id", "change_id"]
 
-def first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit, for one booking, the earliest copy of each change not emitted before."""
-    emitted = set(json.loads(state.get[0])) if state.exists else set()
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows[~rows["change_id"].isin(emitted)]
-    if rows.empty:
-        return
-    first = rows.sort_values(["change_id", "received_at_us"], kind="stable").drop_duplicates("change_id")
-    state.update((json.dumps(sorted(emitted | {int(c) for c in first["change_id"]})),))
-    yield first
 
-
-def deduplicated_stream(changes: DataFrame) -> DataFrame:
-    """Copies of a change share its booking, so the state is kept per booking:
-    the set of change ids already emitted, a few per booking."""
-    payload = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c in _TIMESTAMPS else F.col(c)
-                                   for c in _PAYLOAD]))
-    wire = changes.select(*_KEYS, F.unix_micros("received_at").alias("received_at_us"), payload.alias("payload"))
-    out = wire.groupBy("booking_id").applyInPandasWithState(
-        first_copies, WIRE_SCHEMA, "emitted string", "append", GroupStateTimeout.NoTimeout)
-    decoded = out.select(*_KEYS, "received_at_us", F.from_json("payload", _PAYLOAD_SCHEMA).alias("p"))
-    columns = []
-    for c in SCHEMAS["booking_changes"].fieldNames():
-        if c in _KEYS:
-            columns.append(F.col(c))
-        elif c == "received_at":
-            columns.append(F.timestamp_micros("received_at_us").alias(c))
-        elif c in _TIMESTAMPS:
-            columns.append(F.timestamp_micros(f"p.{c}").alias(c))
-        else:
-            columns.append(F.col(f"p.{c}").alias(c))
-    return decoded.select(*columns)
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """The earliest copy of each change, in source order per booking."""
+    copy = F.row_number().over(Window.partitionBy(*KEYS).orderBy("received_at"))
+    return changes.repartition("booking_id").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def dedupe_change_feed_stream(spark: SparkSession, feed_path: str, work_root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the dedupe stream into an append-only table and return that table."""
+    table = BatchTable(spark, f"{work_root}/deduplicated_changes", ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in FEED))
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            oldest = batch.agg(F.min("changed_at")).first()[0]
+            stored = table.read(before=batch_id).where(F.col("changed_at").isNull() | (F.col("changed_at") >= F.lit(oldest)))
+            batch = batch.join(stored.select(*KEYS), KEYS, "left_anti")
+        table.add(first_deliveries(batch).select(*FEED.fieldNames()), batch_id)
+
     changes = read_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    out_path = f"{work_root}/deduplicated_changes"
-    query = (deduplicated_stream(changes).writeStream.format("parquet").option("path", out_path)
-             .option("checkpointLocation", f"{work_root}/_checkpoints/dedupe").outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(SCHEMAS["booking_changes"]).parquet(out_path)
+    run_batches(changes, add_new, f"{work_root}/_checkpoints/dedupe", mode="append")
+    return table.read().select(*FEED.fieldNames())

@@ -1,133 +1,71 @@
 """Booking status history kept continuously from the change feed stream.
 
-State per booking is the ordered list of its distinct changes.  When a batch
-brings new changes for a booking, its history is recomputed from that list
-and only the rows that differ are emitted: an ``upsert`` for a new or changed
-history row and a ``retract`` for a row that a late change made obsolete.
-The emitted log is append-only and exactly-once (file sink plus checkpoint);
-:func:`resolve_history` folds it into the audit table, which then equals the
+The distinct changes of each booking are the state of a streaming aggregation.  When a
+batch brings changes for a booking, its history before and after them is
+compared, and only the rows that differ are logged: an ``upsert`` for a new or changed
+history row and a ``retract`` for one that a late change made obsolete.
+:func:`resolve_history` folds the log into the audit table, which then equals the
 batch history of :func:`staykit.operators.audit.status_history_from_changes`
 for any split into micro-batches and across restarts.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from staykit.session import send_code_with_tasks
-from staykit.functions.time import local_date
-from staykit.schema import DEFAULT_ZONE
 
-send_code_with_tasks(__name__)
+from staykit.sources.tables import read_stream
+from staykit.streaming.batches import BatchTable, booking_versions, run_batches
 
 LOG_SCHEMA = ("booking_id long, change_id long, previous_status string, new_status string, "
-              "changed_at_us long, property_id long, op string, seq long")
-STATE_SCHEMA = "changes string, seq long"
+              "changed_at timestamp, property_id long, op string")
 
 
-def history_rows(changes: list[list]) -> dict[int, tuple]:
-    """History rows of one booking from its changes ``[changed_at_us, change_id, status, property_id]``.
+def _history(versions: str) -> Column:
+    """History rows of ordered changes: the first, and each whose status differs from the one before."""
+    def row(v: Column, i: Column) -> Column:
+        return F.struct(v["change_id"].alias("change_id"),
+                        F.get(F.col(versions), i - 1)["booking_status"].alias("previous_status"),
+                        v["booking_status"].alias("new_status"), v["changed_at"].alias("changed_at"),
+                        v["property_id"].alias("property_id"), (i == 0).alias("opens"))
 
-    The first change opens the history; later ones add a row only when the
-    status differs exactly from the previous change's (None differs from text).
-    """
-    rows: dict[int, tuple] = {}
-    previous = None
-    for i, (at, change_id, status, property_id) in enumerate(sorted(changes, key=lambda c: (c[0], c[1]))):
-        if i == 0 or status != previous:
-            rows[change_id] = (None if i == 0 else previous, status, at, property_id)
-        previous = status
-    return rows
-
-
-def _none_if_na(value):
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
-
-
-def update_booking_history(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (booking_id,) = key
-    seen = json.loads(state.get[0]) if state.exists else []
-    seq = int(state.get[1]) if state.exists else 0
-    known = {c[1] for c in seen}
-    fresh = []
-    for pdf in batches:
-        for at, change_id, status, property_id in zip(pdf["changed_at_us"], pdf["change_id"],
-                                                      pdf["booking_status"], pdf["property_id"]):
-            change_id = int(change_id)
-            if change_id in known:
-                continue
-            known.add(change_id)
-            pid = _none_if_na(property_id)
-            fresh.append([int(at), change_id, _none_if_na(status), None if pid is None else int(pid)])
-    if not fresh:
-        return
-    before = history_rows(seen)
-    merged = seen + fresh
-    after = history_rows(merged)
-    out = []
-    for change_id, row in before.items():
-        if after.get(change_id) != row:
-            seq += 1
-            out.append((booking_id, change_id, row[0], row[1], row[2], row[3], "retract", seq))
-    for change_id, row in after.items():
-        if before.get(change_id) != row:
-            seq += 1
-            out.append((booking_id, change_id, row[0], row[1], row[2], row[3], "upsert", seq))
-    state.update((json.dumps(merged), seq))
-    yield pd.DataFrame(out, columns=["booking_id", "change_id", "previous_status", "new_status",
-                                     "changed_at_us", "property_id", "op", "seq"])
-
-
-def history_log_stream(changes: DataFrame) -> DataFrame:
-    """The stream of upsert/retract history events, keyed by booking."""
-    narrow = changes.select("booking_id", "change_id", F.unix_micros("changed_at").alias("changed_at_us"),
-                            "booking_status", "property_id")
-    return narrow.groupBy("booking_id").applyInPandasWithState(
-        update_booking_history, LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_history_stream(changes: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
-    """Start (or resume) the history stream into the append-only event log."""
-    writer = (history_log_stream(changes).writeStream.format("parquet")
-              .option("path", log_path).option("checkpointLocation", checkpoint).outputMode("append"))
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    changed = F.filter(F.transform(versions, row),
+                       lambda r: r["opens"] | ~r["previous_status"].eqNullSafe(r["new_status"]))
+    return F.transform(changed, lambda r: r.dropFields("opens"))
+
+
+def history_events(changes: DataFrame) -> DataFrame:
+    """The stream of upsert and retract events, in the columns of ``LOG_SCHEMA``."""
+    versions = booking_versions(changes, ["booking_status", "property_id"])
+    rows = versions.select("booking_id", _history("before").alias("before"), _history("after").alias("after"))
+
+    def events(kept: str, other: str, op: str) -> Column:
+        return F.transform(F.array_except(kept, other), lambda r: F.struct(r.alias("row"), F.lit(op).alias("op")))
+
+    both = F.concat(events("before", "after", "retract"), events("after", "before", "upsert"))
+    return (rows.select("booking_id", F.explode(both).alias("event"))
+            .select("booking_id", "event.row.*", "event.op")
+            .select("booking_id", "change_id", "previous_status", "new_status", "changed_at", "property_id", "op"))
 
 
 def resolve_history(log: DataFrame) -> DataFrame:
-    """The audit table: the last event per (booking, change) where it is an upsert."""
+    """The audit table: the last event per (booking, change) where it is an upsert.
+
+    A batch that changes a row retracts and upserts it; the upsert counts.
+    """
     last = (log.groupBy("booking_id", "change_id")
-            .agg(F.max(F.struct("seq", "op", "previous_status", "new_status", "changed_at_us",
-                                "property_id")).alias("_e"))
-            .select("booking_id", "change_id", "_e.*"))
-    return last.filter(F.col("op") == "upsert").select(
-        "booking_id", "previous_status", "new_status",
-        F.timestamp_micros("changed_at_us").alias("changed_at"), "change_id",
+            .agg(F.max(F.struct("batch_id", (F.col("op") == "upsert").alias("stands"),
+                                "previous_status", "new_status", "changed_at")).alias("event"))
+            .select("booking_id", "change_id", "event.*"))
+    return last.where("stands").select(
+        "booking_id", "previous_status", "new_status", "changed_at", "change_id",
         F.lit("system").alias("change_source"), F.lit(None).cast("string").alias("change_reason"))
 
 
-def transition_events(log: DataFrame, tz=DEFAULT_ZONE) -> DataFrame:
-    """Signed events per (hotel, local day, new status): +1 per upsert, -1 per retract."""
-    return log.select(
-        "property_id",
-        local_date(F.timestamp_micros("changed_at_us"), tz).alias("change_date"),
-        "new_status",
-        F.when(F.col("op") == "upsert", 1).otherwise(-1).alias("_sign"))
-
-
 def status_history_stream(spark: SparkSession, feed_path: str, work_root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the history stream over a feed folder or glob and return the audit table."""
-    from staykit.sources.tables import read_stream
-
+    log = BatchTable(spark, f"{work_root}/history_log", LOG_SCHEMA)
     changes = read_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    run_history_stream(changes, f"{work_root}/history_log", f"{work_root}/_checkpoints/history")
-    return resolve_history(spark.read.parquet(f"{work_root}/history_log"))
+    run_batches(history_events(changes), log.add, f"{work_root}/_checkpoints/history")
+    return resolve_history(log.read())

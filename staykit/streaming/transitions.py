@@ -1,11 +1,8 @@
-"""Status transition counts per hotel and local day, maintained from the history log.
-
-The history stream's event log is itself read as a stream; each upsert adds
-one and each retract removes one transition at its (hotel, local day, new
-status).  A streaming aggregation keeps the running sums in the state store
-and every micro-batch appends only the counts that it changed, with its number.
-The current count of a key is the one of the latest batch, so a batch that is
-repeated after a restart changes nothing.
+"""Status transition counts per hotel and local day, kept current from the change feed stream.
+
+Each history event of a micro-batch adds or takes away one transition at its
+(hotel, local day, new status).  A batch writes only the counts it changes, as
+differences; their sums are the current counts.
 """
 
 from __future__ import annotations
@@ -13,40 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staykit.functions.time import local_date
 from staykit.schema import DEFAULT_ZONE
 from staykit.sources.tables import read_stream
-from staykit.streaming.history import LOG_SCHEMA, run_history_stream, transition_events
-
-COUNTS_SCHEMA = "property_id long, change_date date, new_status string, transitions long, batch_id long"
-
-
-def run_transition_counts(spark: SparkSession, log_path: str, counts_path: str, checkpoint: str,
-                          tz=DEFAULT_ZONE) -> None:
-    log = spark.readStream.schema(LOG_SCHEMA).parquet(log_path)
-    counts = (transition_events(log, tz)
-              .groupBy("property_id", "change_date", "new_status")
-              .agg(F.sum("_sign").cast("long").alias("transitions")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(counts_path)
+from staykit.streaming.batches import BatchTable, run_batches
+from staykit.streaming.history import history_events
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+KEYS = ["property_id", "change_date", "new_status"]
+COUNTS_SCHEMA = "property_id long, change_date date, new_status string, transitions long"
 
 
-def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The latest count of every hotel, day and status that still has transitions."""
-    return (spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
-            .groupBy("property_id", "change_date", "new_status")
-            .agg(F.max_by("transitions", "batch_id").alias("transitions")).where("transitions <> 0"))
+def count_differences(events: DataFrame, tz=DEFAULT_ZONE) -> DataFrame:
+    """What a batch of history events adds to the counts; keys that it leaves as they were have no row."""
+    return (events.groupBy("property_id", local_date(F.col("changed_at"), tz).alias("change_date"), "new_status")
+            .agg(F.sum(F.when(F.col("op") == "upsert", 1).otherwise(-1)).alias("transitions"))
+            .where("transitions <> 0"))
 
 
 def stream_status_transition_counts(spark: SparkSession, feed_path: str, work_root: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run history and count streams over a feed folder or glob; return the counts."""
+    """Run the count stream over a feed folder or glob; return the counts that are not zero."""
+    table = BatchTable(spark, f"{work_root}/counts", COUNTS_SCHEMA)
     changes = read_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    log_path = f"{work_root}/history_log"
-    run_history_stream(changes, log_path, f"{work_root}/_checkpoints/history")
-    run_transition_counts(spark, log_path, f"{work_root}/counts", f"{work_root}/_checkpoints/counts")
-    return current_counts(spark, f"{work_root}/counts")
+    run_batches(history_events(changes), lambda events, batch_id: table.add(count_differences(events), batch_id),
+                f"{work_root}/_checkpoints/counts")
+    return table.read().groupBy(*KEYS).agg(F.sum("transitions").alias("transitions")).where("transitions <> 0")

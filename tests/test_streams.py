@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staykit.operators import audit, model
 from staykit.sources.tables import read_table
-from staykit.streaming import daily, dedupe, history, transitions
+from staykit.streaming import batches, daily, dedupe, history, transitions
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -62,8 +62,8 @@ def test_history_stream_survives_restart(spark, small):
     streamed = history.status_history_stream(spark, landing.folder, work, max_files_per_trigger=2)
     batch = audit.status_history_from_changes(read_table(spark, small, "booking_changes"))
     assert rows_of_spark(streamed) == rows_of_spark(batch.select(*streamed.columns))
-    log = spark.read.parquet(f"{work}/history_log")
-    assert log.groupBy("booking_id", "change_id", "seq").count().filter("count > 1").count() == 0
+    log = batches.BatchTable(spark, f"{work}/history_log", history.LOG_SCHEMA).read()
+    assert log.groupBy("booking_id", "change_id", "batch_id", "op").count().filter("count > 1").count() == 0
 
 
 def test_dedupe_stream_keeps_earliest_copy_once(spark, small):
@@ -74,10 +74,16 @@ def test_dedupe_stream_keeps_earliest_copy_once(spark, small):
     landing.deliver()
     out = dedupe.dedupe_change_feed_stream(spark, landing.folder, work, max_files_per_trigger=1)
     feed = read_table(spark, small, "booking_changes")
-    expected = feed.groupBy("change_id").agg(F.min("received_at").alias("received_at"))
-    got = out.select("change_id", "received_at")
     assert out.count() == feed.select("change_id").distinct().count()
-    assert rows_of_spark(got) == rows_of_spark(expected)
+    assert rows_of_spark(out) == rows_of_spark(audit.distinct_changes(feed).select(*out.columns))
+
+
+def test_a_repeated_batch_is_counted_once(spark):
+    table = batches.BatchTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "id long")
+    for batch_id, rows in ((0, 3), (1, 2), (1, 2)):
+        table.add(spark.range(rows), batch_id)
+    assert rows_of_spark(table.read().select("id", "batch_id")) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]
+    assert table.read(before=1).count() == 3
 
 
 def test_transition_counts_equal_batch_counts(spark, small):
@@ -97,11 +103,11 @@ def test_daily_stream_equals_daily_of_merged_bookings(spark, small):
     landing = Landing(f"{small}/booking_changes.parquet", 4)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     props, rooms, bookings = (read_table(spark, small, t) for t in ("hotel_properties", "rooms", "bookings"))
+    stored = land(f"{small}/bookings.parquet", 3)
     landing.deliver(2)
-    daily.stream_daily_performance(spark, landing.folder, work, props, rooms, bookings, max_files_per_trigger=1)
+    daily.stream_daily_performance(spark, landing.folder, stored, work, props, rooms, max_files_per_trigger=1)
     landing.deliver()
-    got = daily.stream_daily_performance(spark, landing.folder, work, props, rooms, bookings,
-                                         max_files_per_trigger=1)
+    got = daily.stream_daily_performance(spark, landing.folder, stored, work, props, rooms, max_files_per_trigger=1)
     merged = audit.apply_booking_changes(bookings, read_table(spark, small, "booking_changes"))
     expected = model.daily_property_performance(props, rooms, merged).select(*got.columns)
     assert rows_of_spark(got) == rows_of_spark(expected)
