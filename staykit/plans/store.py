@@ -135,14 +135,13 @@ class TableStore:
 
     def quarantine(self, table: str, df: DataFrame) -> None:
         """Set rows aside, except those already there from an earlier run over the same input."""
+        path = self.quarantine_path(table)
         columns = sorted(c for c in df.columns if c != "quarantined_at")
         digest = [F.xxhash64(*columns).alias("_h1"), F.xxhash64(F.lit(1), *columns).alias("_h2")]
-        known = self.spark.createDataFrame([], df.schema)
         try:
-            known = self.spark.read.schema(df.schema).parquet(self.quarantine_path(table))
+            known = self.spark.read.schema(df.schema).parquet(path).select(*digest).distinct()
+            df = df.select("*", *digest).join(known, ["_h1", "_h2"], "left_anti").select(*df.columns)
         except AnalysisException as error:
             if not _is_missing(error):
                 raise
-        df = (df.select("*", *digest).join(known.select(*digest).distinct(), ["_h1", "_h2"], "left_anti")
-              .select(*df.columns))
-        df.write.mode("append").parquet(self.quarantine_path(table))
+        df.write.mode("append").parquet(path)

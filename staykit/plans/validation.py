@@ -1,60 +1,60 @@
 """Row-by-row verdicts for loading: which rules each incoming row breaks.
 
-Every row gets a ``_rules`` array.  Row-level rules are predicates; unique
-keys, case-insensitive email and overlapping stays are joined back by key
-from their aggregates; foreign keys are checked against the *accepted*
-parents, so a child of a rejected parent is rejected as well.  The verdicts
-are checkpointed, so the rows written as accepted and as quarantined are
-exactly the rows that were validated.
+Every row gets a ``_rules`` array.  Row-level rules are predicates.  For unique keys,
+case-insensitive email, overlapping stays and foreign keys, the few key values at
+fault are found on the key columns alone and stored.  The wide rows then meet only these
+small tables, which Spark broadcasts while their files are small, so they are not shuffled.
+Foreign keys are checked against the *accepted* parents, so a child of a rejected parent is rejected as well.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staykit.operators import rules as R
 from staykit.schema import CORE_TABLES, FOREIGN_KEYS, UNIQUE_KEYS, ForeignKey
-from staykit.session import pin
+from staykit.session import pin, scratch_path
 
 RULES = "_rules"
 
 
-def _add(df: DataFrame, names: Column) -> DataFrame:
-    return df.withColumn(RULES, F.concat(F.col(RULES), names))
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, so that its size is known to the plans that use it."""
+    path = scratch_path(df.sparkSession, "faults")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _flag_by_key(df: DataFrame, bad_keys: DataFrame, key: list[str], rule: str) -> DataFrame:
+    """Adds ``rule`` to the rows that hold one of the distinct ``bad_keys``."""
     flag = "_flag_" + re.sub(r"[^0-9A-Za-z]+", "_", rule)
-    marked = bad_keys.select(*key).distinct().withColumn(flag, F.lit(True))
-    joined = df.join(marked, key, "left")
-    return (_add(joined, F.when(F.col(flag), F.array(F.lit(rule))).otherwise(F.array().cast("array<string>")))
-            .drop(flag))
+    joined = df.join(bad_keys.select(*key, F.lit(True).alias(flag)), key, "left")
+    names = F.when(F.col(flag), F.array(F.lit(rule))).otherwise(F.array().cast("array<string>"))
+    return joined.withColumn(RULES, F.concat(RULES, names)).drop(flag)
 
 
-def own_rules(table: str, df: DataFrame) -> DataFrame:
-    """Rules a table's rows break on their own, before looking at parents."""
-    out = df.withColumn(RULES, R.failed_rules(R.row_level_rules(table)))
-    for key in UNIQUE_KEYS.get(table, ()):
-        out = _flag_by_key(out, R.duplicate_keys(df, key), list(key), R.unique_rule(key))
+def judge(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with the rules each row breaks, but for references into its own table."""
+    faults = {R.unique_rule(key): (list(key), R.duplicate_keys(df, key)) for key in UNIQUE_KEYS.get(table, ())}
     if table == "guests":
-        out = out.withColumn("_email", F.lower("email"))
-        out = _flag_by_key(out, R.duplicate_emails(df), ["_email"], "unique:lower(email)").drop("_email")
+        faults["unique:lower(email)"] = ["_email"], R.duplicate_emails(df)
     if table == "bookings":
-        out = _flag_by_key(out, R.check_no_overlap(df), ["booking_id"], "overlap:room_stay")
-    return out
-
-
-def foreign_key_rules(fk: ForeignKey, child: DataFrame, accepted_parent: DataFrame,
-                      source: DataFrame | None = None) -> DataFrame:
-    """Flag children whose non-null reference has no accepted parent.
-
-    Only the distinct references meet the parents; the rows are flagged from the few that are missing.
-    ``source`` is the table that ``child`` was derived from, so that the references are read without its other checks.
-    """
-    return _flag_by_key(child, R.missing_keys(fk, child if source is None else source, accepted_parent), list(fk.columns), fk.rule)
+        faults["overlap:room_stay"] = ["booking_id"], R.check_no_overlap(df).select("booking_id").distinct()
+    for fk in FOREIGN_KEYS:
+        if fk.child == table and fk.parent != table:
+            faults[fk.rule] = list(fk.columns), R.missing_keys(fk, df, parents[fk.parent])
+    found = _stored(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                           [keys.withColumn("rule", F.lit(rule)) for rule, (_, keys) in faults.items()]))
+    judged = df.withColumn(RULES, R.failed_rules(R.row_level_rules(table)))
+    if table == "guests":
+        judged = judged.withColumn("_email", F.lower("email"))
+    for rule, (key, _) in faults.items():
+        judged = _flag_by_key(judged, found.where(F.col("rule") == rule), key, rule)
+    return judged.select(*df.columns, RULES)
 
 
 def settle_self_reference(fk: ForeignKey, judged: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def settle_self_reference(fk: ForeignKey, judged: DataFrame) -> DataFrame:
         before, open_rows = open_rows, chains.filter("good is null").count()
     settled = clean.join(chains.filter(~F.col("good")).select("key"), "key", "left_anti").select(
         *[F.col(f"key.k{i}").alias(p) for i, p in enumerate(fk.parent_columns)])
-    return foreign_key_rules(fk, judged, settled)
+    return _flag_by_key(judged, _stored(R.missing_keys(fk, judged, settled)), list(fk.columns), fk.rule)
 
 
 def accepted(df: DataFrame) -> DataFrame:
@@ -103,18 +103,10 @@ def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame
     for table in CORE_TABLES:
         if table not in tables:
             continue
-        judged = own_rules(table, tables[table])
-        self_refs = []
+        judged = judge(table, tables[table], parents)
         for fk in FOREIGN_KEYS:
-            if fk.child != table:
-                continue
-            if fk.parent == table:
-                self_refs.append(fk)
-                continue
-            judged = foreign_key_rules(fk, judged, parents[fk.parent], tables[table])
-        judged = pin(judged)
-        for fk in self_refs:
-            judged = settle_self_reference(fk, judged)
+            if fk.child == fk.parent == table:
+                judged = settle_self_reference(fk, judged)
         verdicts[table] = judged
         parents[table] = accepted(judged)
     return verdicts
