@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staykit.functions.time import instant_literal
 from staykit.operators.components import connected_components
 
 
@@ -46,3 +47,27 @@ def guest_identity_clusters(guests: DataFrame) -> DataFrame:
         "guest_id", F.coalesce(F.col("component"), F.col("guest_id")).alias("cluster_id"))
     sizes = everyone.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return everyone.join(sizes, "cluster_id").select("guest_id", "cluster_id", "cluster_size")
+
+
+PROFILE_FIELDS = ["first_name", "last_name", "email", "phone_number", "city", "country_code", "marketing_consent"]
+
+
+def merge_guests(guests: DataFrame, clusters: DataFrame, bookings: DataFrame, now) -> DataFrame:
+    """One profile per cluster of guest records, under the cluster's smallest id and that record's reference.
+
+    Each field comes from the record updated last among those that have it
+    (the greatest guest_id on a tie).  ``merged_profiles`` counts the records
+    and ``bookings`` the bookings of all of them.  Only merged profiles are
+    stamped with ``now``.  Bookings are counted per guest before they meet the
+    profiles, so a guest with very many costs one row.
+    """
+    counts = bookings.groupBy("guest_id").agg(F.count("*").alias("bookings"))
+    newest = F.struct("updated_at", "guest_id")
+    merged = (guests.join(clusters.select("guest_id", "cluster_id"), "guest_id").join(counts, "guest_id", "left")
+              .groupBy("cluster_id")
+              .agg(F.min_by("guest_reference", "guest_id").alias("guest_reference"),
+                   *[F.max_by(c, F.when(F.col(c).isNotNull(), newest)).alias(c) for c in PROFILE_FIELDS],
+                   F.count("*").alias("merged_profiles"), F.coalesce(F.sum("bookings"), F.lit(0)).alias("bookings"),
+                   F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at")))
+    stamped = F.when(F.col("merged_profiles") > 1, instant_literal(now)).otherwise(F.col("updated_at"))
+    return merged.withColumn("updated_at", stamped).withColumnRenamed("cluster_id", "guest_id")

@@ -9,12 +9,15 @@ collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.operators import audit, derive, identity, load, model, quality, receivables, reports, risk
+from staykit.functions.time import as_instant
+from staykit.operators import audit, derive, forecast, identity, load, model, quality, receivables, reports, risk
 from staykit.operators import rules as R
-from staykit.plans import jobs
+from staykit.plans import jobs, upkeep
 from staykit.plans.store import TableStore
 from staykit.schema import CORE_TABLES, spec
 from staykit.session import scratch_path
@@ -23,6 +26,7 @@ from staykit.streaming import daily as stream_daily
 from staykit.streaming import dedupe, history, transitions
 
 FEED = "booking_changes"
+BATCH_TIME = "2026-12-01T00:00:00+00:00"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,6 +37,10 @@ def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_tables(spark, root, *CORE_TABLES)
 
 
+def _current_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return audit.apply_booking_changes(_t(spark, root, "bookings"), _t(spark, root, FEED))
+
+
 def _daily(spark: SparkSession, root: str, start=model.CALENDAR_START, end=model.CALENDAR_END) -> DataFrame:
     return model.daily_property_performance(_t(spark, root, "hotel_properties"), _t(spark, root, "rooms"),
                                             _t(spark, root, "bookings"), start, end)
@@ -126,8 +134,7 @@ def outstanding_balance_by_arrival(spark, root):
 
 
 def booking_pace_by_stay_month(spark, root):
-    current = audit.apply_booking_changes(_t(spark, root, "bookings"), _t(spark, root, FEED))
-    return receivables.booking_pace_by_stay_month(current)
+    return receivables.booking_pace_by_stay_month(_current_bookings(spark, root))
 
 
 def stay_calendar(spark, root):
@@ -197,8 +204,21 @@ def guest_identity_clusters(spark, root):
 
 
 def cancellation_risk_model(spark, root):
-    current = audit.apply_booking_changes(_t(spark, root, "bookings"), _t(spark, root, FEED))
-    return risk.cancellation_risk_model(current)
+    return risk.cancellation_risk_model(_current_bookings(spark, root))
+
+
+def forecast_room_nights(spark, root, cutoff="2026-07-01T00:00:00+00:00"):
+    """The forecast made at ``cutoff`` beside the nights that were occupied in the end."""
+    bookings, changes = _t(spark, root, "bookings"), _t(spark, root, FEED)
+    start = as_instant(cutoff).date()
+    actual = model.daily_property_performance(
+        _t(spark, root, "hotel_properties"), _t(spark, root, "rooms"), audit.apply_booking_changes(bookings, changes),
+        start, start + dt.timedelta(days=forecast.HORIZON - 1)).where("available_room_nights > 0")
+    hotels = (_t(spark, root, "rooms").where("is_active").select("property_id").distinct()
+              .join(_t(spark, root, "hotel_properties"), "property_id", "left_semi"))
+    known = audit.apply_booking_changes(bookings, forecast.known_at(changes, cutoff))
+    return forecast.forecast_room_nights(known, hotels, cutoff).join(
+        actual.select("property_id", "date_day", "occupied_room_nights"), ["property_id", "date_day"])
 
 
 # --- quality checks --------------------------------------------------------------------
@@ -324,7 +344,7 @@ def apply_booking_changes(spark, root):
                                       _t(spark, root, FEED))
 
 
-def apply_updates(spark, root, now="2026-12-01T00:00:00+00:00"):
+def apply_updates(spark, root, now=BATCH_TIME):
     out = jobs.write_updated_bookings(spark, scratch_path(spark, "bookings"), _t(spark, root, "bookings"),
                                       _t(spark, root, FEED), now)
     return out.select("booking_id", "booking_status", "agreed_nightly_rate", "cancelled_at", "guest_id",
@@ -347,6 +367,33 @@ def status_history_diff(spark, root, now="2025-01-01T00:00:00+00:00"):
         "booking_id", "previous_status", "new_status", "change_source", "change_reason")
 
 
+# --- upkeep of stored tables ---------------------------------------------------------------
+
+def booking_versions(spark, root):
+    return upkeep.write_booking_versions(spark, scratch_path(spark, "versions"), _t(spark, root, "bookings"),
+                                         _t(spark, root, FEED))
+
+
+def daily_house_count(spark, root):
+    return upkeep.daily_house_count(spark, scratch_path(spark, "calendar"), _t(spark, root, "hotel_properties"),
+                                    _current_bookings(spark, root))
+
+
+def merge_duplicate_guests(spark, root, now=BATCH_TIME):
+    return upkeep.merge_duplicate_guests(spark, scratch_path(spark, "guests"), _t(spark, root, "guests"),
+                                         _t(spark, root, "bookings"), now)
+
+
+def resolve_double_bookings(spark, root, now=BATCH_TIME):
+    return upkeep.resolve_double_bookings(spark, scratch_path(spark, "bookings"), _current_bookings(spark, root),
+                                          _t(spark, root, "rooms"), now)
+
+
+def standardise_core_tables(spark, root, now=BATCH_TIME):
+    return upkeep.standardise_tables(spark, scratch_path(spark, "core"), read_tables(
+        spark, root, "hotel_properties", "guests", "bookings", "payments"), now)
+
+
 # --- streams ----------------------------------------------------------------------------
 
 def booking_status_history_stream(spark, root):
@@ -376,7 +423,7 @@ def sql_twins() -> dict[str, str]:
     learned model, identity clusters and the write jobs' reports have none.
     """
     from staykit.operators import audit as A, derive as D, load as L, model as M, quality as Q
-    from staykit.operators import reports as P, rules as C
+    from staykit.operators import front_desk, reports as P, rules as C, versions
     return {
         "expand_room_inventory": D.EXPAND_ROOM_INVENTORY_SQL,
         "expand_recurring_slots": D.EXPAND_RECURRING_SLOTS_SQL,
@@ -431,4 +478,6 @@ def sql_twins() -> dict[str, str]:
         "booking_status_history_stream": A.BOOKING_STATUS_HISTORY_FROM_CHANGES_SQL,
         "status_history_diff": A.STATUS_HISTORY_DIFF_SQL,
         "apply_updates": A.APPLY_UPDATES_SQL,
+        "booking_versions": versions.BOOKING_VERSIONS_SQL,
+        "daily_house_count": front_desk.daily_house_count_sql(A.APPLY_BOOKING_CHANGES_SQL),
     }
