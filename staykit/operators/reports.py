@@ -469,28 +469,6 @@ FROM j GROUP BY 1, 2, 3
 ORDER BY completed_room_revenue DESC NULLS LAST, 1, 2, 3
 """
 
-EXECUTIVE_SNAPSHOT_SQL = f"""
-WITH b AS (
-  SELECT COUNT(*) AS total, SUM(CASE WHEN booking_status = 'checked_out' THEN 1 ELSE 0 END) AS done,
-         SUM(CASE WHEN booking_status = 'cancelled' THEN 1 ELSE 0 END) AS cancelled,
-         SUM(CASE WHEN booking_status = 'checked_out'
-                  THEN (check_out_date - check_in_date) * agreed_nightly_rate END) AS gross,
-         COUNT(DISTINCT CASE WHEN booking_status = 'checked_out' THEN guest_id END) AS active
-  FROM bookings),
-p AS (
-  SELECT SUM(CASE WHEN payment_status = 'captured' THEN amount END) AS captured,
-         SUM(CASE WHEN payment_status = 'refunded' THEN amount END) AS refunded
-  FROM payments)
-SELECT CAST(COALESCE(total, 0) AS BIGINT) AS total_bookings, CAST(COALESCE(done, 0) AS BIGINT) AS completed_bookings,
-       CAST(COALESCE(cancelled, 0) AS BIGINT) AS cancelled_bookings,
-       {_pct_sql('COALESCE(cancelled, 0)', 'COALESCE(total, 0)')} AS cancellation_rate_pct,
-       CAST(gross AS DECIMAL(22,2)) AS gross_room_revenue,
-       CAST(captured - refunded AS DECIMAL(22,2)) AS net_cash_collected,
-       CAST(active AS BIGINT) AS active_guests,
-       {_ratio_sql('gross', 'active', 2, 2, 'DECIMAL(22,2)')} AS revenue_per_active_guest
-FROM b, p
-"""
-
 MONTHLY_NET_CASH_SQL = """
 WITH d AS (SELECT DISTINCT * FROM payments WHERE processed_at IS NOT NULL)
 SELECT CAST(date_trunc('month', CAST(timezone('Europe/Amsterdam', processed_at) AS DATE)) AS DATE) AS month_start,

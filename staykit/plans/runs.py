@@ -449,7 +449,6 @@ def sql_twins() -> dict[str, str]:
         "guest_metrics": P.GUEST_METRICS_SQL,
         "guest_segments": P.GUEST_SEGMENTS_SQL,
         "room_type_channel_performance": P.ROOM_TYPE_CHANNEL_PERFORMANCE_SQL,
-        "executive_snapshot": P.EXECUTIVE_SNAPSHOT_SQL,
         "monthly_net_cash": P.MONTHLY_NET_CASH_SQL,
         "channel_mix_by_month": P.CHANNEL_MIX_BY_MONTH_SQL,
         "guest_lifetime_value_by_cohort": P.GUEST_LIFETIME_VALUE_BY_COHORT_SQL,
