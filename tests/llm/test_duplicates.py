@@ -66,6 +66,14 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert passages.find_shared_passages(docs.limit(0)).count() == 0
 
 
+def test_a_passage_in_many_documents_is_found_in_all_of_them(spark):
+    rng = random.Random(6)
+    shared = words(rng, 50)
+    texts = [f"{words(rng, rng.randrange(300))} {shared} {words(rng, rng.randrange(300))}" for _ in range(150)]
+    docs = spark.createDataFrame([(i, t, "x", "x") for i, t in enumerate(texts)], DOCS).coalesce(1)
+    assert {r["doc_id"] for r in passages.find_shared_passages(docs).collect()} == set(range(1, 150))
+
+
 def test_neighbours_find_most_of_brute_force(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
     ids, vectors = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows], float)
