@@ -74,6 +74,21 @@ def test_a_passage_in_many_documents_is_found_in_all_of_them(spark):
     assert {r["doc_id"] for r in passages.find_shared_passages(docs).collect()} == set(range(1, 150))
 
 
+def test_passages_of_common_phrases_are_found(spark):
+    rng = random.Random(7)
+    passages_of_two = [words(rng, 50) for _ in range(40)]
+    earlier = [words(rng, 40) for _ in range(200)]
+    for passage in passages_of_two:  # three quarters of its phrases also stand in ten earlier documents each
+        parts = passage.split()
+        for i in rng.sample(range(46), 34):
+            for k in rng.sample(range(200), 10):
+                earlier[k] += f" {' '.join(parts[i:i + 5])} {words(rng, 2)}"
+    later = [f"{words(rng, 80)} {passage} {words(rng, 80)}" for passage in passages_of_two for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, "x", "x") for i, t in enumerate(earlier + later)], DOCS)
+    found = {(r["doc_id"], r["first_doc_id"]) for r in passages.find_shared_passages(docs).collect()}
+    assert {(i + 1, i) for i in range(200, 280, 2)} <= found
+
+
 def test_neighbours_find_most_of_brute_force(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
     ids, vectors = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows], float)
