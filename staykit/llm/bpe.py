@@ -29,6 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LEAF = 4096
 
 SEAM = regex.compile(r"[!-~\w](?=[ \n])")
+LAST_SEAM = regex.compile(SEAM.pattern, regex.REVERSE)
 PIECES = regex.compile(PATTERN)
 
 
@@ -46,7 +47,7 @@ class TreeEncoder:
         if len(text) <= self.leaf:
             return self.base.encode_ordinary(text)
         middle = len(text) // 2
-        seam = SEAM.search(text, middle, len(text) - 1) or SEAM.search(text, 0, middle)
+        seam = SEAM.search(text, middle, len(text) - 1) or LAST_SEAM.search(text, 0, middle)
         if seam:
             return self.encode(text[:seam.end()]) + self.encode(text[seam.end():])
         return [token for piece in PIECES.findall(text) for token in self._encode_piece(piece.encode())]

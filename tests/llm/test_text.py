@@ -29,6 +29,13 @@ def test_tree_encoding_equals_encoding_at_once(encoder):
         assert encoder.decode(ids).decode() == text
 
 
+@pytest.mark.parametrize("unbroken", ["x9" * 4500, "漢字" * 4500])
+def test_words_before_a_long_unbroken_text(unbroken):
+    encoder = TreeEncoder(queries.rank_file())
+    text = "word " * 1500 + unbroken
+    assert encoder.encode(text) == encoder.base.encode_ordinary(text)
+
+
 def test_encode_texts_handles_nulls_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, None, "s", "i"), (1, "a b", "s", "i"), (None, "", "s", "i")], DOCS)
     rows = bpe.encode_texts(docs, queries.rank_file()).collect()
