@@ -34,6 +34,9 @@ CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "td"
 
 CONTAINERS = ("article", "main")
 
+# Names of what readers write, which may be longer than the article.
+TALK = re.compile(r"(?:comments?|replies)(?:[-_]\w*)*", re.I)
+
 
 @dataclass
 class Block:
@@ -43,6 +46,17 @@ class Block:
     text: str
 
 
+@dataclass
+class Wrapper:
+    """A form, or an element named like furniture, with what it hides."""
+
+    start: int
+    form: bool
+    talk: bool
+    chars: int = 0
+    held: frozenset[str] = frozenset()
+
+
 def _is_furniture(tag: str, attributes: str, within_article: bool) -> bool:
     if tag in CHROME:
         return not (tag == "header" and within_article)
@@ -55,8 +69,29 @@ def _is_furniture(tag: str, attributes: str, within_article: bool) -> bool:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The text blocks of a page outside its furniture, with character references decoded."""
+    """The text blocks of a page outside its furniture, with character references decoded.
+
+    Forms and elements named like furniture sometimes wrap the content itself.  They are opened if they
+    hold a ``main`` element, a form also if it holds an ``article``, and on pages that mark
+    neither elsewhere if they hold most of the text.  Furniture inside them stays hidden.
+    """
+    opened: set[int] = set()
+    while True:
+        blocks, wrappers = _scan(page, opened)
+        marked = any(label.split(".")[0] in CONTAINERS for block in blocks for label in block.path)
+        size = sum(len(block.text) for block in blocks) + sum(w.chars for w in wrappers)
+        content = {w.start for w in wrappers if "main" in w.held or w.form and w.held
+                   or not marked and not w.talk and w.chars > size / 2}
+        if not content:
+            return blocks
+        opened |= content
+
+
+def _scan(page: str, opened: set[int]) -> tuple[list[Block], list[Wrapper]]:
+    """Blocks outside furniture, and the wrappers that hide text; those that start at ``opened`` hide nothing."""
     blocks: list[Block] = []
+    wrappers: list[Wrapper] = []
+    wrapper: Wrapper | None = None
     stack: list[tuple[str, str]] = []
     pieces: list[str] = []
     hidden = 0  # depth of the stack at the outermost furniture element, or 0
@@ -81,6 +116,8 @@ def page_blocks(page: str) -> list[Block]:
         if tag is None:
             if not hidden and (token[0][0] != "<" or token[0] == "<"):
                 pieces.append(token[0])
+            elif hidden and wrapper and token[0][0] != "<" and not any(t in CHROME for t, _ in stack[hidden:]):
+                wrapper.chars += len(token[0].strip())
             continue
         tag = tag.lower()
         if token[2]:
@@ -105,10 +142,17 @@ def page_blocks(page: str) -> list[Block]:
             continue
         names = " ".join(v.strip("\"'") for k, v in ATTRIBUTE.findall(token[4])) if "=" in token[4] else ""
         stack.append((tag, f"{tag}.{names}" if names else tag))
-        if not hidden and _is_furniture(tag, token[4], any(t in CONTAINERS for t, _ in stack)):
+        if hidden:
+            if wrapper and tag in CONTAINERS and not _is_furniture(tag, token[4], True):
+                wrapper.held |= {tag}
+        elif token.start() not in opened and _is_furniture(tag, token[4], any(t in CONTAINERS for t, _ in stack)):
             hidden = len(stack)
+            wrapper = None
+            if tag == "form" or tag not in CHROME:
+                wrapper = Wrapper(token.start(), tag == "form", any(map(TALK.fullmatch, names.split())))
+                wrappers.append(wrapper)
     flush()
-    return blocks
+    return blocks, wrappers
 
 
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:

@@ -105,6 +105,13 @@ def test_article_text_without_page_furniture(wrap):
     assert html.main_text(PAGE % (wrap % BODY)) == TEXT
 
 
+@pytest.mark.parametrize("wrap", [
+    '<form action="/p"><select><option>One</select><article>%s</article></form>', "<form><div>%s</div></form>",
+    '<div class="sidebar-right"><main>%s</main></div>', '<form><div class="header-fixed"><div>%s</div></div></form>'])
+def test_content_inside_a_form_or_a_wrapper_named_like_furniture(wrap):
+    assert html.main_text(PAGE % (wrap % (BODY + "<p>" + "More text, and more. " * 9))) == TEXT + "\n" + ("More text, and more. " * 9).strip()
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, "", "t"), (3, "u", "<p", "t"), (3, "u", "a < b", "t")],
                                   "page_id long, url string, html string, text string")
