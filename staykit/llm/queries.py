@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.llm import bpe, chat, decontaminate, html, lines, neighbours, passages, quality, sharding, simhash
+from staykit.llm import (
+    bpe, chat, decontaminate, filter_audit, html, lines, neighbours, passages, quality, sharding, simhash)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +85,8 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier document."""
     return passages.find_shared_passages(_table(spark, folder, "documents"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filter_orders(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
