@@ -44,10 +44,10 @@ def mask_cells(docs: DataFrame, labels: DataFrame, part: str = "lang") -> DataFr
     numbered = F.col("doc_id").isNotNull()
     groups = rows.groupBy(*group).agg(F.sum("n").alias("n"), F.min(F.when(numbered, F.struct("doc_id", "n"))).alias("least"),
                                       F.sum(F.when(~numbered, F.col("n")).otherwise(0)).alias("unnumbered"))
-    heads = groups.groupBy("h1", "h2").agg(F.min("least.doc_id").alias("head"))
+    head = F.min("least.doc_id").over(Window.partitionBy("h1", "h2"))
     firsts = F.col("unnumbered") + F.when(F.col("least.doc_id") == F.col("head"), F.col("least.n")).otherwise(0)
     repeat = 1 << (ord(REPEATED) - ord("A"))
-    return (groups.join(heads, ["h1", "h2"])
+    return (groups.withColumn("head", head)
             .select("part", "good", "toxic", F.inline(F.array(
                 F.struct(F.col("mask"), firsts.alias("n")),
                 F.struct((F.col("mask") + repeat).alias("mask"), (F.col("n") - firsts).alias("n")))))
