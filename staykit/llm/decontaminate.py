@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 # One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 20
 
-# Shorter items say too little to be found inside other text: only a document that equals one matches.
+# Items with fewer characters must occur letter for letter, as whole words.  Those with fewer than MIN_WORDS words, such as
+# "yes", say too little to be found inside other text: only a document that equals one matches.
 MIN_CHARS = 40
+MIN_WORDS = 3
 
 # Characters of benchmark items that tasks search for at once; a larger benchmark takes several searches.
 BLOCK_CHARS = 20_000_000
@@ -72,10 +74,14 @@ class ItemFinder:
         self.chars_per_edit = chars_per_edit
         self.items = [(i, text, bit_positions(text)) for i, text in items if len(text) >= min_chars]
         self.whole: dict[str, list[int]] = {}
+        self.short: list[int] = []
+        where: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            if 0 < len(text) < min_chars:
+            if 0 < len(text) < min_chars and len(text.split()) < MIN_WORDS:
                 self.whole.setdefault(text, []).append(item_id)
-        where: dict[str, list[tuple[int, int]]] = {}
+            elif 0 < len(text) < min_chars:
+                where.setdefault(text, []).append((-1 - len(self.short), 0))
+                self.short.append(item_id)
         for k, (_, text, _) in enumerate(self.items):
             for offset, piece in pieces(text, chars_per_edit):
                 where.setdefault(piece, []).append((k, offset))
@@ -90,8 +96,12 @@ class ItemFinder:
         text = normal_form(text)
         found = {item_id: 0 for item_id in self.whole.get(text, ())}
         tried: dict[int, int] = {}
-        for last, (length, places) in (self.automaton.iter(text) if self.items else ()):
+        for last, (length, places) in (self.automaton.iter(text) if self.items or self.short else ()):
             for k, offset in places:
+                if k < 0:
+                    if not (text[last - length:last - length + 1].isalnum() and last >= length or text[last + 1:last + 2].isalnum()):
+                        found[self.short[-1 - k]] = 0
+                    continue
                 item_id, item, positions = self.items[k]
                 start = last + 1 - length - offset
                 if item_id in found or tried.get(k) == start:
@@ -109,8 +119,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, chars_per_edit:
     """``(doc_id, item_id, edits)`` for every document that holds a benchmark item.
 
     Letter case and white space do not matter.  An item matches with at most one
-    edit for every ``chars_per_edit`` characters.  Null and empty items and texts match nothing;
-    repeated documents are reported as often as they occur.
+    edit for every ``chars_per_edit`` characters.  Items shorter than ``min_chars`` match without edits, between other
+    words, and those of one or two words only as a whole document.  Null and empty items and texts match nothing;
+    repeated documents are reported as often as they occur.  Other columns are ignored, and empty tables give no rows.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
