@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staykit.session import pin, scratch_path
 
@@ -33,9 +34,9 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     documents is kept only in the largest ``doc_id`` that holds it.  ``keep`` is
     an array of 64-bit words, a set bit for each line to keep; lines beyond its
     end are kept.  Only hashes travel: occurrences are partitioned by ranges of
-    line hash and sorted by document and position, where the first of a run is
-    the one to keep.  A run is cut into slices of documents, so a line that a
-    third of all documents repeat is spread over many tasks.
+    line hash and sorted by document and position; going through them in that order, the first
+    of each document counts, and the first of all is the one to keep.  A run is cut into slices of documents, so a
+    line that a third of all documents repeat is spread over many tasks.
 
     Rows without ``doc_id`` neither count nor lose lines.
     """
@@ -49,13 +50,12 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
      .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "text_hash", "pos")
      .write.parquet(path))
     seen = spark.read.parquet(path)
-    runs = (seen.select("h1", "h2", F.expr(f"pmod(doc_id, {SLICES})").alias("slice"), "doc_id", "pos")
-            .repartitionByRange("h1", "h2", "slice")
-            .sortWithinPartitions("h1", "h2", "slice", F.desc("doc_id"), "pos"))
-    heads = runs.groupBy("h1", "h2", "slice").agg(F.max("doc_id").alias("first"),
-                                                  F.count_distinct("doc_id").alias("n"))
+    runs = (seen.select("h1", "h2", F.expr(f"pmod(xxhash64(doc_id), {SLICES})").alias("slice"), "doc_id", "pos")
+            .repartitionByRange("h1", "h2", "slice"))
+    in_order = Window.partitionBy("h1", "h2", "slice").orderBy(F.desc("doc_id"), "pos")
+    firsts = runs.withColumn("before", F.lag("doc_id").over(in_order)).where("before is null or before <> doc_id")
     # Pinned, so that the join below shuffles both of its sides and can split a line that is everywhere.
-    repeated = pin(heads.groupBy("h1", "h2").agg(F.max("first").alias("keeper"), F.sum("n").alias("n"))
+    repeated = pin(firsts.groupBy("h1", "h2").agg(F.max("doc_id").alias("keeper"), F.count("*").alias("n"))
                    .where(F.col("n") >= min_docs).drop("n"))
     word = F.expr("cast(pos div 64 as int)").alias("word")
     bits = (seen.join(repeated, ["h1", "h2"]).where("doc_id < keeper")
