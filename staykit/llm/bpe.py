@@ -1,12 +1,12 @@
 """Byte-level BPE over whole texts by joining the encodings of their halves.
 
 A text is halved until its parts are short enough to encode at once, and
-neighbouring parts are joined.  Two facts make a join exact.  No piece of the
-split pattern runs from a visible character into a following space, so parts cut there
-simply follow each other.  Inside one piece, a row of tokens is the encoding of
-its bytes exactly if every two neighbours encode to themselves; so when the two
-tokens at a seam do not, a window around the seam is encoded anew and grows until the
-tokens at both of its ends agree with those outside.
+neighbouring parts are joined by encoding a window around the cut anew.  Two facts tell how far the
+window must grow.  No piece of the split pattern runs from a visible character into a following space, so a
+token that begins with a space after one that ends visibly is the same in any context: the tokens outside a window with
+such ends are final.  Inside one long piece, a row of tokens is the encoding of its bytes exactly if
+every two neighbours encode to themselves; so there the window grows until the tokens at both of its ends agree
+with those outside.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from staykit.llm.batches import small_batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Longest part, in characters or bytes, that is encoded at once.
-LEAF = 4096
+LEAF = 1024
 
 SEAM = regex.compile(r"[!-~\w](?=[ \n])")
 LAST_SEAM = regex.compile(SEAM.pattern, regex.REVERSE)
@@ -41,15 +41,34 @@ class TreeEncoder:
         ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.base = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.leaf = leaf
+        self.ends_visibly = {rank for token, rank in ranks.items() if 0x21 <= token[-1] <= 0x7E}
+        self.begins_blank = {rank for token, rank in ranks.items() if token[0] in b" \n"}
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, as encoding it in one go would give them."""
         if len(text) <= self.leaf:
             return self.base.encode_ordinary(text)
         middle = len(text) // 2
-        seam = SEAM.search(text, middle, len(text) - 1) or LAST_SEAM.search(text, 0, middle)
-        if seam:
+        after, before = SEAM.search(text, middle, len(text) - 1), LAST_SEAM.search(text, 0, middle)
+        if after and before:
+            return self._join_halves(self.encode(text[:middle]), self.encode(text[middle:]))
+        if seam := after or before:
             return self.encode(text[:seam.end()]) + self.encode(text[seam.end():])
+        return self._encode_pieces(text)
+
+    def _join_halves(self, left: list[int], right: list[int]) -> list[int]:
+        low, high = len(left) - 1, 1
+        while low > 0 and not (left[low] in self.begins_blank and left[low - 1] in self.ends_visibly):
+            low -= 1
+        while high < len(right) and not (right[high] in self.begins_blank and right[high - 1] in self.ends_visibly):
+            high += 1
+        window = self.base.decode_bytes(left[low:] + right[:high]).decode()
+        return left[:low] + self._encode_window(window) + right[high:]
+
+    def _encode_window(self, text: str) -> list[int]:
+        return self.base.encode_ordinary(text) if len(text) <= self.leaf else self._encode_pieces(text)
+
+    def _encode_pieces(self, text: str) -> list[int]:
         return [token for piece in PIECES.findall(text) for token in self._encode_piece(piece.encode())]
 
     def _encode_piece(self, piece: bytes) -> list[int]:
