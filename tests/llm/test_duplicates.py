@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from staykit.llm import neighbours, passages, simhash
@@ -113,6 +114,51 @@ def test_neighbours_leave_out_unusable_vectors_and_break_ties_by_id(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), "vec_id = 0").count() == 0
 
 
+def test_exact_passages_equal_brute_force(spark):
+    """Small alphabet, so that phrases of five words repeat; every shared run of 50 words must tie documents together."""
+    rng = random.Random(21)
+    shared = [words(rng, rng.randrange(50, 70)) for _ in range(6)]
+    texts = [" ".join([words(rng, rng.randrange(80)), *rng.sample(shared, rng.randrange(3)), words(rng, rng.randrange(80))]) for _ in range(80)]
+    runs = [{tuple(t.split()[i:i + 50]) for i in range(len(t.split()) - 49)} for t in texts]
+    docs = spark.createDataFrame([(i, t, "x", "x") for i, t in enumerate(texts)], DOCS).repartition(4)
+    group = list(range(len(texts)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    rows = passages.find_shared_passages(docs).collect()
+    for r in rows:
+        a, b = root(r["doc_id"]), root(r["first_doc_id"])
+        group[max(a, b)] = min(a, b)
+        assert r["first_doc_id"] < r["doc_id"] and r["n_words"] >= 50
+    repeats = {i for i in range(80) if any(runs[i] & runs[j] for j in range(i))}
+    assert {r["doc_id"] for r in rows} == repeats
+    assert all(root(i) == root(j) for i in range(80) for j in range(i) if runs[i] & runs[j])
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = words(random.Random(1), 60)
+    rows = [(4, text), (4, text), (None, text), (9, text + " "), (None, "other " * 9), (None, "other " * 9), (5, "a"), (5, "b c d e f"), (6, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("x"), "nth_copies": F.lit(1)})
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert kept[0].asDict().keys() == set(docs.columns)
+    assert sorted((r["text"] or "").strip()[:5] for r in kept) == sorted([text[:5], "other", "a", "b c d", ""][:5])
+
+
+def test_pipeline_stages_with_nulls_repeats_and_no_rows(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first()["text"]
+    rows = [(1, f"So: {item}"), (1, "clean text"), (None, None), (2, ""), (2, ""), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left) == [(0, ""), (1, "clean text"), (2, ""), (2, "")]
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), sf001).count() == 0, name
+        out = stage(spark, docs, sf001)
+        assert out.count() <= len(rows) and (name == "token_ids" or out.columns == docs.columns)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_pipeline_keeps_clean_documents(spark, folder, request):
     path = request.getfixturevalue(folder)

@@ -29,6 +29,16 @@ def test_tree_encoding_equals_encoding_at_once(encoder):
         assert encoder.decode(ids).decode() == text
 
 
+def test_halves_of_ordinary_texts_are_joined_at_a_window(encoder, monkeypatch, sf001, spark):
+    windows = []
+    plain = TreeEncoder._encode_window
+    monkeypatch.setattr(TreeEncoder, "_encode_window", lambda self, text: windows.append(len(text)) or plain(self, text))
+    texts = [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").where("length(text) < 6000").limit(200).collect()]
+    for text in texts:
+        assert encoder.encode(text) == encoder.base.encode_ordinary(text)
+    assert len(windows) > 10 * len(texts) and sorted(windows)[len(windows) // 2] < 40
+
+
 @pytest.mark.parametrize("unbroken", ["x9" * 4500, "漢字" * 4500])
 def test_words_before_a_long_unbroken_text(unbroken):
     encoder = TreeEncoder(queries.rank_file())
@@ -74,6 +84,33 @@ def test_items_are_found_with_edits_and_nothing_else(spark):
     assert decontaminate.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_between_other_words_only(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "yes"), (3, "to be"), (4, "one two three"), (5, "x" * 30)]
+    texts = ["word " * 9000 + "so:  who WROTE\nhamlet? " + "word " * 9000, "who wrote hamlet?", "oh yes", "yes", "To be", "to be or not",
+             "none two three", "one two threes", "(one two three)", "who wrote hamlets?", "y" + "x" * 30]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts + texts[1:2])], DOCS)
+    found = decontaminate.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [
+        (0, 1, 0), (1, 1, 0), (3, 2, 0), (4, 3, 0), (8, 4, 0), (11, 1, 0)]
+
+
+def test_search_equals_trying_every_place(spark):
+    rng = random.Random(11)
+    items = [(i, "".join(rng.choice("ab cd") for _ in range(60)).strip().ljust(60, "e")) for i in range(12)]
+    texts = []
+    for i in range(60):
+        chars = list(rng.choice(items)[1])
+        for _ in range(rng.randrange(7)):
+            chars[rng.randrange(len(chars))] = rng.choice(["", "f", "gh"])
+        texts.append("zz " * rng.randrange(9) + "".join(chars) + " yy" * rng.randrange(9))
+    plain = [decontaminate.normal_form(t) for t in texts]
+    want = {(d, i) for d, text in enumerate(plain) for i, item in items if edits(decontaminate.normal_form(item), text)
+            <= len(decontaminate.normal_form(item)) // 20}
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], DOCS)
+    found = decontaminate.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want and want
+
+
 def test_quality_model_separates_held_out_rows():
     rng = np.random.default_rng(1)
     x = rng.random((3000, 4))
