@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staykit.llm import bpe, decontaminate, lines, quality, simhash
 from staykit.llm.queries import rank_file
@@ -27,17 +28,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, which tells rows apart by id and text, also where ids are null or repeated."""
+    return docs.withColumn("row_key", F.concat_ws(".", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text"))))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each near-duplicate group, also among repeated rows and rows without ``doc_id``."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, radius=2)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key")).distinct()
+    nth = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return keyed.join(copies, "row_key", "left_anti").withColumn("nth_copy", nth).where("nth_copy = 1").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out the documents that hold a benchmark item."""
-    leaks = decontaminate.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Leaves out the documents that hold a benchmark item, but not others with the same ``doc_id``."""
+    keyed = _keyed(docs)
+    leaks = decontaminate.find_benchmark_items(keyed.select(F.col("row_key").alias("doc_id"), "text"),
+                                               spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaking = leaks.select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaking, "row_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
