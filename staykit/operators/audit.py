@@ -49,23 +49,25 @@ def latest_change(changes: DataFrame, order: tuple[str, ...] = ("changed_at", "c
             .select("booking_id", *[F.col(f"_c.{c}") for c in (*order, *columns)]))
 
 
-def apply_booking_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_booking_changes(bookings: DataFrame, changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The booking table with the feed merged in.
 
     Per booking the latest change wins when it is newer than the stored
     ``updated_at``; its booking columns are taken as given, ``updated_at``
     becomes its ``changed_at`` and ``created_at`` stays (a new booking gets its
-    ``booked_at``).  Bookings without a newer change keep their stored row.
+    ``booked_at``).  Bookings without a newer change keep their stored row.  Only the given booking
+    ``columns`` are merged, all by default; naming them keeps long texts out of the shuffle.
     """
-    latest = latest_change(changes, columns=BOOKING_FIELD_NAMES)
+    fields = [c for c in BOOKING_FIELD_NAMES if columns is None or c in (*columns, "booked_at")]
+    latest = latest_change(changes, columns=fields)
     feed = latest.select("booking_id", "changed_at",
-                         *[F.col(c).alias(f"_new_{c}") for c in BOOKING_FIELD_NAMES])
-    stored = bookings.select(*BOOKING_TABLE_COLUMNS).withColumn("_stored", F.lit(True))
+                         *[F.col(c).alias(f"_new_{c}") for c in fields])
+    stored = bookings.select("booking_id", *fields, "created_at", "updated_at").withColumn("_stored", F.lit(True))
     joined = stored.join(feed, "booking_id", "full_outer")
     take_feed = F.col("changed_at").isNotNull() & (
         F.col("_stored").isNull() | (F.col("changed_at") > F.col("updated_at")))
     out = [F.col("booking_id")]
-    for c in BOOKING_FIELD_NAMES:
+    for c in fields:
         out.append(F.when(take_feed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
     out.append(F.when(F.col("_stored").isNull(), F.col("_new_booked_at"))
                .otherwise(F.col("created_at")).alias("created_at"))

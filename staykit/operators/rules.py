@@ -82,6 +82,8 @@ def cancellation_mismatch(status: Column, cancelled_at: Column) -> Column:
 
 
 def row_rules(table: str) -> list[tuple[str, Column]]:
+    if table == "booking_status_history":
+        return [("row:status_change", F.col("previous_status") == F.col("new_status"))]
     if table != "bookings":
         return []
     return [
@@ -295,6 +297,19 @@ def overlap_pairs_per_room(bookings: DataFrame) -> DataFrame:
             .filter(F.col("overlapping_pairs") > 0))
 
 
+# --- status history -------------------------------------------------------------
+
+def check_status_history(history: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Every rule that a row of the booking status history breaks: ``(booking_id, change_id, rule)``.
+
+    Required values are there, both statuses are known ones and differ, and ``bookings`` has the booking.
+    """
+    table = "booking_status_history"
+    fk = next(fk for fk in FOREIGN_KEYS if fk.child == table)
+    return (history.select("booking_id", "change_id", F.explode(failed_rules(row_level_rules(table))).alias("rule"))
+            .unionByName(missing_parent(fk, history, bookings).select("booking_id", "change_id", F.lit(fk.rule).alias("rule"))))
+
+
 # --- all rules together -------------------------------------------------------
 
 def validate_core_tables(tables: Tables) -> DataFrame:
@@ -388,7 +403,7 @@ def _fk_sql(fk: ForeignKey) -> str:
             f"WHERE {present} AND NOT EXISTS (SELECT 1 FROM {fk.parent} p WHERE {match})")
 
 
-CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(_fk_sql(fk) for fk in FOREIGN_KEYS)
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(_fk_sql(fk) for fk in FOREIGN_KEYS if fk.child in UNIQUE_KEYS)
 
 
 def _not_null_sql(table: str) -> str:

@@ -16,7 +16,7 @@ from staykit.functions.time import instant_literal
 from staykit.operators import audit, derive, load, model
 from staykit.operators import rules as R
 from staykit.plans.store import TableStore
-from staykit.plans.validation import RULES, accepted, validate
+from staykit.plans.validation import RULES, accepted, judge, mark, validate
 from staykit.session import pin
 from staykit.schema import (
     BOOKING_CHANNELS,
@@ -24,12 +24,7 @@ from staykit.schema import (
     BOOKING_STATUSES,
     CORE_TABLES,
     CURRENCY_PATTERN,
-    PAYMENT_METHODS,
-    PAYMENT_REFERENCE_PATTERN,
-    PAYMENT_STATUSES,
-    PAYMENT_TYPES,
     SCHEMAS,
-    required_columns,
 )
 from staykit.sources.tables import read_table
 
@@ -118,62 +113,46 @@ def refresh_bookings_and_payments(spark: SparkSession, store_root: str, bookings
 
 # --- checked appends -------------------------------------------------------------
 
-def payment_batch_rules(batch: DataFrame, stored: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Each batch payment with the sorted rules it breaks (possibly none).
+def checked_append(store: TableStore, table: str, batch: DataFrame, parents: dict[str, DataFrame], on_error: str = "reject",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """Append ``batch`` to a stored table only if it keeps every rule of the table; return the rows that do not.
 
-    Uniqueness and the self-reference are judged over stored and incoming
-    rows together.
+    Keys are judged over stored and incoming rows together, and every incoming row involved fails.
+    ``on_error='reject'`` writes nothing when any row fails; ``on_error='quarantine'`` appends the passing rows
+    and sets the failing ones aside.  The columns in ``carry`` come with the failing rows but are not stored.
     """
-    checks = [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns("payments")]
-    checks += [
-        ("format:payment_reference", ~whole_match(F.col("payment_reference"), PAYMENT_REFERENCE_PATTERN)),
-        ("domain:payment_type", ~F.col("payment_type").isin(*PAYMENT_TYPES)),
-        ("domain:payment_method", ~F.col("payment_method").isin(*PAYMENT_METHODS)),
-        ("domain:payment_status", ~F.col("payment_status").isin(*PAYMENT_STATUSES)),
-        ("range:amount", F.col("amount") <= 0),
-        ("format:currency_code", ~whole_match(F.col("currency_code"), CURRENCY_PATTERN)),
-    ]
-    judged = batch.withColumn(RULES, R.failed_rules(checks))
-    everything = stored.select("payment_id", "payment_reference").unionByName(
-        batch.select("payment_id", "payment_reference"))
-    for key in ("payment_id", "payment_reference"):
-        dups = R.duplicate_keys(everything, (key,)).withColumn("_dup", F.lit(True))
-        judged = judged.join(dups, key, "left").withColumn(
-            RULES, F.when(F.col("_dup"), F.concat(F.col(RULES), F.array(F.lit(f"unique:{key}"))))
-            .otherwise(F.col(RULES))).drop("_dup")
-    known_bookings = bookings.select("booking_id").distinct().withColumn("_b", F.lit(True))
-    judged = judged.join(known_bookings, "booking_id", "left").withColumn(
-        RULES, F.when(F.col("booking_id").isNotNull() & F.col("_b").isNull(),
-                      F.concat(F.col(RULES), F.array(F.lit("fk:booking_id")))).otherwise(F.col(RULES))).drop("_b")
-    known_payments = (everything.select(F.col("payment_id").alias("related_payment_id"))
-                      .filter(F.col("related_payment_id").isNotNull()).distinct().withColumn("_p", F.lit(True)))
-    judged = judged.join(known_payments, "related_payment_id", "left").withColumn(
-        RULES, F.when(F.col("related_payment_id").isNotNull() & F.col("_p").isNull(),
-                      F.concat(F.col(RULES), F.array(F.lit("fk:related_payment_id")))).otherwise(F.col(RULES))
-    ).drop("_p")
-    return judged.withColumn(RULES, F.array_sort(F.array_distinct(F.col(RULES))))
+    if on_error not in ("reject", "quarantine"):
+        raise ValueError("on_error must be 'reject' or 'quarantine'")
+    columns = SCHEMAS[table].fieldNames()
+    judged = pin(judge(table, batch.select(*columns, *carry), parents, store.read_log(table, SCHEMAS[table])))
+    failures = judged.filter(F.size(RULES) > 0)
+    if on_error == "quarantine":
+        store.append(table, accepted(judged).select(*columns))
+        store.quarantine(table, _quarantine_rows(judged, _utc_now()))
+    elif failures.limit(1).count() == 0:
+        store.append(table, accepted(judged).select(*columns))
+    return failures
 
 
 def checked_append_payments(spark: SparkSession, store_root: str, batch: DataFrame, bookings: DataFrame,
                             on_error: str = "reject") -> DataFrame:
-    """Append a payment batch to the stored ledger only if it passes the payment rules.
+    """Append payments by :func:`checked_append`; returns each failing row once with its rules joined by ','."""
+    failures = checked_append(TableStore(spark, store_root), "payments", batch, {"bookings": bookings}, on_error)
+    return failures.select("payment_id", "payment_reference", F.array_join(F.array_sort(RULES), ",").alias("rules"))
 
-    ``on_error='reject'`` writes nothing when any row fails;
-    ``on_error='quarantine'`` appends the passing rows and sets the failing
-    ones aside.  Returns each failing row once with its rules joined by ','.
+
+def checked_append_bookings(spark: SparkSession, store_root: str, changes: DataFrame, parents: dict[str, DataFrame],
+                            on_error: str = "reject") -> DataFrame:
+    """Append the bookings that the feed creates and the store lacks, by :func:`checked_append`.
+
+    Returns each failing row once with its rules joined by ';'.  Running it again appends nothing.
     """
-    if on_error not in ("reject", "quarantine"):
-        raise ValueError("on_error must be 'reject' or 'quarantine'")
     store = TableStore(spark, store_root)
-    stored = store.read_log("payments", SCHEMAS["payments"])
-    judged = pin(payment_batch_rules(batch.select(*SCHEMAS["payments"].fieldNames()), stored, bookings))
-    failures = judged.filter(F.size(RULES) > 0)
-    if on_error == "quarantine":
-        store.append("payments", accepted(judged))
-        store.quarantine("payments", _quarantine_rows(judged, _utc_now()))
-    elif failures.limit(1).count() == 0:
-        store.append("payments", accepted(judged))
-    return failures.select("payment_id", "payment_reference", F.array_join(RULES, ",").alias("rules"))
+    created = audit.distinct_changes(changes.where("operation = 'insert'")).join(
+        store.read_log("bookings", SCHEMAS["bookings"]).select("booking_id"), "booking_id", "left_anti")
+    batch = created.withColumns({"created_at": F.col("changed_at"), "updated_at": F.col("changed_at")})
+    failures = checked_append(store, "bookings", batch, parents, on_error, carry=("change_id",))
+    return failures.select("change_id", "booking_id", F.array_join(F.array_sort(RULES), ";").alias("rules"))
 
 
 def booking_change_rules(changes: DataFrame, properties: DataFrame, rooms: DataFrame,
@@ -196,21 +175,13 @@ def booking_change_rules(changes: DataFrame, properties: DataFrame, rooms: DataF
         ("cancellation_details", R.cancellation_mismatch(F.col("booking_status"), F.col("cancelled_at"))),
         ("currency_format", ~whole_match(F.col("currency_code"), CURRENCY_PATTERN)),
     ]
-    judged = changes.withColumn(RULES, R.failed_rules(checks))
-    props = properties.select("property_id").distinct().withColumn("_p", F.lit(True))
-    gsts = guests.select("guest_id").distinct().withColumn("_g", F.lit(True))
-    rms = rooms.select("room_id", F.col("property_id").alias("_room_property")).dropDuplicates(["room_id"]) \
-        .withColumn("_r", F.lit(True))
-    judged = judged.join(props, "property_id", "left").join(gsts, "guest_id", "left").join(rms, "room_id", "left")
-    fk = [
-        ("property_fk", F.col("property_id").isNotNull() & F.col("_p").isNull()),
-        ("guest_fk", F.col("guest_id").isNotNull() & F.col("_g").isNull()),
-        ("room_fk", F.col("room_id").isNotNull() & F.col("_r").isNull()),
-        ("room_property", F.col("_r") & F.col("property_id").isNotNull()
-         & (F.col("_room_property") != F.col("property_id"))),
-    ]
-    judged = judged.withColumn(RULES, F.concat(F.col(RULES), R.failed_rules(fk)))
-    return judged.drop("_p", "_g", "_r", "_room_property")
+    placed = changes.where("room_id is not null and property_id is not null").select("room_id", "property_id").distinct()
+    own = rooms.select("room_id", F.col("property_id").alias("own")).dropDuplicates(["room_id"])
+    faults = {rule: ([key], changes.where(F.col(key).isNotNull()).select(key).distinct().join(parent.select(key), key, "left_anti"))
+              for rule, key, parent in (("property_fk", "property_id", properties), ("guest_fk", "guest_id", guests),
+                                        ("room_fk", "room_id", rooms))}
+    faults["room_property"] = ["room_id", "property_id"], placed.join(own, "room_id").where("own <> property_id")
+    return mark(changes.withColumn(RULES, R.failed_rules(checks)), faults)
 
 
 def ingest_booking_changes_checked(spark: SparkSession, store_root: str, changes: DataFrame,

@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staykit.functions.time import as_instant
-from staykit.operators import audit, derive, forecast, identity, load, model, quality, receivables, reports, risk
+from staykit.operators import (
+    active_guests, audit, derive, drift, forecast, identity, load, matching, model, parties, pricing, quality, receivables, reports,
+    risk, survival, unmet_demand)
 from staykit.operators import rules as R
 from staykit.plans import jobs, upkeep
 from staykit.plans.store import TableStore
+from staykit.plans.validation import accepted
 from staykit.schema import CORE_TABLES, spec
 from staykit.session import scratch_path
 from staykit.sources.tables import read_table, read_tables, table_path
 from staykit.streaming import daily as stream_daily
-from staykit.streaming import dedupe, history, transitions
+from staykit.streaming import dedupe, history, refunds, transitions
 
 FEED = "booking_changes"
 BATCH_TIME = "2026-12-01T00:00:00+00:00"
@@ -37,8 +40,8 @@ def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_tables(spark, root, *CORE_TABLES)
 
 
-def _current_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return audit.apply_booking_changes(_t(spark, root, "bookings"), _t(spark, root, FEED))
+def _current_bookings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return audit.apply_booking_changes(_t(spark, root, "bookings"), _t(spark, root, FEED), list(columns) or None)
 
 
 def _daily(spark: SparkSession, root: str, start=model.CALENDAR_START, end=model.CALENDAR_END) -> DataFrame:
@@ -134,7 +137,8 @@ def outstanding_balance_by_arrival(spark, root):
 
 
 def booking_pace_by_stay_month(spark, root):
-    return receivables.booking_pace_by_stay_month(_current_bookings(spark, root))
+    return receivables.booking_pace_by_stay_month(_current_bookings(
+        spark, root, "booking_status", "cancelled_at", "check_in_date", "check_out_date", "agreed_nightly_rate"))
 
 
 def stay_calendar(spark, root):
@@ -204,23 +208,56 @@ def guest_identity_clusters(spark, root):
 
 
 def cancellation_risk_model(spark, root):
-    return risk.cancellation_risk_model(_current_bookings(spark, root))
+    return risk.cancellation_risk_model(_current_bookings(
+        spark, root, "booking_status", "booking_channel", "check_in_date", "check_out_date", "adults_count", "children_count",
+        "agreed_nightly_rate"))
 
 
 def forecast_room_nights(spark, root, cutoff="2026-07-01T00:00:00+00:00"):
     """The forecast made at ``cutoff`` beside the nights that were occupied in the end."""
     bookings, changes = _t(spark, root, "bookings"), _t(spark, root, FEED)
     start = as_instant(cutoff).date()
+    state = ["property_id", "booking_status", "cancelled_at", "check_in_date", "check_out_date", "agreed_nightly_rate"]
     actual = model.daily_property_performance(
-        _t(spark, root, "hotel_properties"), _t(spark, root, "rooms"), audit.apply_booking_changes(bookings, changes),
+        _t(spark, root, "hotel_properties"), _t(spark, root, "rooms"), audit.apply_booking_changes(bookings, changes, state),
         start, start + dt.timedelta(days=forecast.HORIZON - 1)).where("available_room_nights > 0")
     hotels = (_t(spark, root, "rooms").where("is_active").select("property_id").distinct()
               .join(_t(spark, root, "hotel_properties"), "property_id", "left_semi"))
-    known = audit.apply_booking_changes(bookings, forecast.known_at(changes, cutoff))
+    known = audit.apply_booking_changes(bookings, forecast.known_at(changes, cutoff), state)
     return forecast.forecast_room_nights(known, hotels, cutoff).join(
         actual.select("property_id", "date_day", "occupied_room_nights"), ["property_id", "date_day"])
 
 
+def cancellation_curve(spark, root):
+    return survival.cancellation_curve(_current_bookings(
+        spark, root, "booking_channel", "booking_status", "cancelled_at", "check_in_date"))
+
+
+def booking_parties(spark, root):
+    return parties.booking_parties(_current_bookings(
+        spark, root, "guest_id", "property_id", "adults_count", "children_count", "check_in_date", "check_out_date",
+        "agreed_nightly_rate"))
+
+
+def rate_against_last_sale(spark, root):
+    return pricing.rate_against_last_sale(_t(spark, root, "bookings"), _t(spark, root, "rooms"))
+
+
+def active_guests_any_period(spark, root, start="2023-01-01", end="2024-12-01"):
+    days = upkeep.write_guest_days(spark, scratch_path(spark, "guest_days"), _t(spark, root, "bookings"))
+    return active_guests.active_guests(days, active_guests.month_runs(spark, start, end))
+
+
+def demand_on_sold_out_nights(spark, root, start="2023-01-01", end="2026-11-30"):
+    current = _current_bookings(spark, root, "property_id", "booking_status", "check_in_date", "check_out_date", "agreed_nightly_rate")
+    return unmet_demand.demand_on_sold_out_nights(model.daily_property_performance(
+        _t(spark, root, "hotel_properties"), _t(spark, root, "rooms"), current, start, end))
+
+
+def misspelt_guest_pairs(spark, root):
+    return matching.misspelt_guest_pairs(_t(spark, root, "guests"))
+
+
 # --- quality checks --------------------------------------------------------------------
 
 def payment_reconciliation(spark, root):
@@ -243,6 +280,11 @@ def unlinked_refunds(spark, root):
     return quality.unlinked_refunds(_t(spark, root, "payments"))
 
 
+def booking_drift_check(spark, root):
+    stored = _t(spark, root, "bookings")
+    return drift.booking_drift_check(stored, drift.new_bookings(stored, _t(spark, root, FEED)))
+
+
 def run_quality_checks(spark, root):
     return quality.quality_report(_t(spark, root, "bookings"), _t(spark, root, "payments"))
 
@@ -285,6 +327,13 @@ def check_no_overlap(spark, root):
     return R.check_no_overlap(_t(spark, root, "bookings"))
 
 
+def check_status_history(spark, root):
+    feed, bookings = _t(spark, root, FEED), _t(spark, root, "bookings")
+    valid = accepted(jobs.booking_change_rules(feed, *(_t(spark, root, t) for t in ("hotel_properties", "rooms", "guests"))))
+    return R.check_status_history(audit.status_history_from_changes(feed),
+                                  bookings.select("booking_id").union(valid.select("booking_id")))
+
+
 def validate_core_tables(spark, root):
     return R.validate_core_tables(_core(spark, root))
 
@@ -307,6 +356,13 @@ def checked_append_payments(spark, root):
                                         _t(spark, root, "bookings"), on_error="quarantine")
 
 
+def checked_append_bookings(spark, root):
+    store = scratch_path(spark, "bookings")
+    TableStore(spark, store).append("bookings", _t(spark, root, "bookings"))
+    return jobs.checked_append_bookings(spark, store, _t(spark, root, FEED), read_tables(
+        spark, root, "hotel_properties", "rooms", "guests"), on_error="quarantine")
+
+
 def ingest_booking_changes_checked(spark, root):
     return jobs.ingest_booking_changes_checked(
         spark, scratch_path(spark, "changes"), _t(spark, root, FEED), _t(spark, root, "hotel_properties"),
@@ -362,7 +418,7 @@ def booking_status_history_from_changes(spark, root):
 
 def status_history_diff(spark, root, now="2025-01-01T00:00:00+00:00"):
     before = _t(spark, root, "bookings")
-    after = audit.apply_booking_changes(before, _t(spark, root, FEED))
+    after = audit.apply_booking_changes(before, _t(spark, root, FEED), ["booking_status"])
     return audit.status_history_diff(before, after, now).select(
         "booking_id", "previous_status", "new_status", "change_source", "change_reason")
 
@@ -374,9 +430,14 @@ def booking_versions(spark, root):
                                          _t(spark, root, FEED))
 
 
+def booking_knowledge_periods(spark, root):
+    return upkeep.write_knowledge_periods(spark, scratch_path(spark, "knowledge"), _t(spark, root, FEED))
+
+
 def daily_house_count(spark, root):
     return upkeep.daily_house_count(spark, scratch_path(spark, "calendar"), _t(spark, root, "hotel_properties"),
-                                    _current_bookings(spark, root))
+                                    _current_bookings(spark, root, "property_id", "room_id", "booking_status", "check_in_date",
+                                                      "check_out_date", "adults_count", "children_count"))
 
 
 def merge_duplicate_guests(spark, root, now=BATCH_TIME):
@@ -410,6 +471,11 @@ def stream_status_transition_counts(spark, root):
                                                        scratch_path(spark, "transition_stream"))
 
 
+def late_refund_alerts_stream(spark, root, until="2025-01-01T00:00:00+00:00"):
+    return refunds.late_refund_alerts_stream(spark, _stream_glob(root, "bookings"), _stream_glob(root, "payments"),
+                                             scratch_path(spark, "refund_stream"), until)
+
+
 def stream_daily_performance(spark, root):
     return stream_daily.stream_daily_performance(
         spark, _stream_glob(root), _stream_glob(root, "bookings"), scratch_path(spark, "daily_stream"),
@@ -423,7 +489,7 @@ def sql_twins() -> dict[str, str]:
     learned model, identity clusters and the write jobs' reports have none.
     """
     from staykit.operators import audit as A, derive as D, load as L, model as M, quality as Q
-    from staykit.operators import front_desk, reports as P, rules as C, versions
+    from staykit.operators import front_desk, knowledge, reports as P, rules as C, versions
     return {
         "expand_room_inventory": D.EXPAND_ROOM_INVENTORY_SQL,
         "expand_recurring_slots": D.EXPAND_RECURRING_SLOTS_SQL,
@@ -478,5 +544,12 @@ def sql_twins() -> dict[str, str]:
         "status_history_diff": A.STATUS_HISTORY_DIFF_SQL,
         "apply_updates": A.APPLY_UPDATES_SQL,
         "booking_versions": versions.BOOKING_VERSIONS_SQL,
+        "booking_knowledge_periods": knowledge.BOOKING_KNOWLEDGE_PERIODS_SQL,
+        "booking_drift_check": drift.BOOKING_DRIFT_CHECK_SQL,
+        "booking_parties": parties.BOOKING_PARTIES_SQL,
+        "cancellation_curve": survival.CANCELLATION_CURVE_SQL,
+        "late_refund_alerts_stream": refunds.LATE_REFUND_ALERTS_SQL,
+        "misspelt_guest_pairs": matching.MISSPELT_GUEST_PAIRS_SQL,
+        "rate_against_last_sale": pricing.RATE_AGAINST_LAST_SALE_SQL,
         "daily_house_count": front_desk.daily_house_count_sql(A.APPLY_BOOKING_CHANGES_SQL),
     }

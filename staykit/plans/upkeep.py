@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staykit.functions.time import instant_literal
-from staykit.operators import front_desk, identity, model, repair, rooming, versions
+from staykit.operators import active_guests, front_desk, identity, knowledge, model, repair, rooming, versions
 from staykit.plans.store import TableStore
 from staykit.session import pin
 
@@ -25,6 +25,28 @@ def write_booking_versions(spark: SparkSession, store_root: str, bookings: DataF
     return store.read("booking_versions", version)
 
 
+def write_knowledge_periods(spark: SparkSession, store_root: str, changes: DataFrame) -> DataFrame:
+    """Write what was known about all bookings and when; return it."""
+    store = TableStore(spark, store_root)
+    version = store.write_version({"booking_knowledge": knowledge.booking_knowledge_periods(changes)},
+                                  keep_from=store.current_version())
+    return store.read("booking_knowledge", version)
+
+
+def write_guest_days(spark: SparkSession, store_root: str, bookings: DataFrame) -> DataFrame:
+    """Write one guest summary for each day that ``bookings`` cover; return all stored days.
+
+    A day that was stored before is replaced, so ``bookings`` holds whole days, and loading one again changes nothing.
+    """
+    store = TableStore(spark, store_root)
+    days, current = active_guests.guest_days(bookings), store.current_version()
+    if current:
+        days = store.read("guest_days", current).join(bookings.select(
+            F.col("check_in_date").alias("date_day")).distinct(), "date_day", "left_anti").unionByName(days)
+    version = store.write_version({"guest_days": days}, keep_from=current)
+    return store.read("guest_days", version)
+
+
 def extend_calendar(spark: SparkSession, store_root: str, start=model.CALENDAR_START, end=model.CALENDAR_END) -> DataFrame:
     """Add the days from ``start`` to ``end`` that the stored date dimension lacks; return those days."""
     store = TableStore(spark, store_root)

@@ -21,6 +21,11 @@ from staykit.session import pin, scratch_path
 
 RULES = "_rules"
 
+# Columns on which rows of a table are compared with each other.
+KEY_COLUMNS = {table: {c for key in keys for c in key} for table, keys in UNIQUE_KEYS.items()}
+KEY_COLUMNS["guests"] |= {"email"}
+KEY_COLUMNS["bookings"] |= {"booking_status", "room_id", "check_in_date", "check_out_date"}
+
 
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written once and read back, so that its size is known to the plans that use it."""
@@ -37,24 +42,38 @@ def _flag_by_key(df: DataFrame, bad_keys: DataFrame, key: list[str], rule: str)
     return joined.withColumn(RULES, F.concat(RULES, names)).drop(flag)
 
 
-def judge(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """``df`` with the rules each row breaks, but for references into its own table."""
-    faults = {R.unique_rule(key): (list(key), R.duplicate_keys(df, key)) for key in UNIQUE_KEYS.get(table, ())}
+def mark(judged: DataFrame, faults: dict[str, tuple[list[str], DataFrame]]) -> DataFrame:
+    """Adds to the rules of ``judged`` those of ``faults``, which gives for each the key columns and the keys that break it."""
+    found = _stored(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                           [keys.select(*key, F.lit(rule).alias("rule")) for rule, (key, keys) in faults.items()]))
+    for rule, (key, _) in faults.items():
+        judged = _flag_by_key(judged, found.where(F.col("rule") == rule), key, rule)
+    return judged
+
+
+def judge(table: str, df: DataFrame, parents: dict[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
+    """``df`` with the rules each row breaks.
+
+    With ``stored``, the table that ``df`` is to be added to, keys must be unique and rooms free over both together, and
+    a reference into the table itself may go to either.  Without it, such references are not judged here.
+    """
+    together = df
+    if stored is not None:
+        columns = [c for c in df.columns if c in KEY_COLUMNS[table]]
+        together = stored.select(*columns).unionByName(df.select(*columns))
+        parents = {**parents, table: together}
+    faults = {R.unique_rule(key): (list(key), R.duplicate_keys(together, key)) for key in UNIQUE_KEYS.get(table, ())}
     if table == "guests":
-        faults["unique:lower(email)"] = ["_email"], R.duplicate_emails(df)
+        faults["unique:lower(email)"] = ["_email"], R.duplicate_emails(together)
     if table == "bookings":
-        faults["overlap:room_stay"] = ["booking_id"], R.check_no_overlap(df).select("booking_id").distinct()
+        faults["overlap:room_stay"] = ["booking_id"], R.check_no_overlap(together).select("booking_id").distinct()
     for fk in FOREIGN_KEYS:
-        if fk.child == table and fk.parent != table:
+        if fk.child == table and fk.parent in parents and (fk.parent != table or stored is not None):
             faults[fk.rule] = list(fk.columns), R.missing_keys(fk, df, parents[fk.parent])
-    found = _stored(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                           [keys.withColumn("rule", F.lit(rule)) for rule, (_, keys) in faults.items()]))
     judged = df.withColumn(RULES, R.failed_rules(R.row_level_rules(table)))
     if table == "guests":
         judged = judged.withColumn("_email", F.lower("email"))
-    for rule, (key, _) in faults.items():
-        judged = _flag_by_key(judged, found.where(F.col("rule") == rule), key, rule)
-    return judged.select(*df.columns, RULES)
+    return mark(judged, faults).select(*df.columns, RULES)
 
 
 def settle_self_reference(fk: ForeignKey, judged: DataFrame) -> DataFrame:

@@ -175,11 +175,12 @@ NULLABLE: dict[str, tuple[str, ...]] = {
     "guests": ("email", "phone_number", "city", "country_code"),
     "bookings": ("cancelled_at", "cancellation_reason", "special_requests"),
     "payments": ("processed_at", "provider_name", "related_payment_id"),
+    "booking_status_history": ("previous_status", "change_id", "change_reason"),
 }
 
 
 def required_columns(table: str) -> list[str]:
-    """Columns of a core table that must not be null."""
+    """Columns of a table that must not be null."""
     return [f.name for f in SCHEMAS[table].fields if f.name not in NULLABLE[table]]
 
 
@@ -235,6 +236,7 @@ DOMAINS: dict[str, tuple[tuple[str, tuple[str, ...]], ...]] = {
         ("payment_method", PAYMENT_METHODS),
         ("payment_status", PAYMENT_STATUSES),
     ),
+    "booking_status_history": (("previous_status", BOOKING_STATUSES), ("new_status", BOOKING_STATUSES)),
 }
 
 # Primary key first, then the other unique keys, per core table.
@@ -269,6 +271,7 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("bookings", ("property_id", "room_id"), "rooms", ("property_id", "room_id")),
     ForeignKey("payments", ("booking_id",), "bookings", ("booking_id",)),
     ForeignKey("payments", ("related_payment_id",), "payments", ("payment_id",)),
+    ForeignKey("booking_status_history", ("booking_id",), "bookings", ("booking_id",)),
 )
 
 
