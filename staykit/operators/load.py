@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,14 +69,18 @@ def resolve_keys(df: DataFrame, parent: DataFrame, natural_key: str, id_col: str
     return df.drop(id_col).join(lookup, natural_key, "inner")
 
 
+def stay_columns() -> dict[str, Column]:
+    """The derived columns of a booking: its nights and room revenue."""
+    stay = nights(F.col("check_in_date"), F.col("check_out_date")).cast(STAY_NIGHTS)
+    return {"stay_nights": stay, "room_revenue_amount": (stay * F.col("agreed_nightly_rate")).cast(MONEY)}
+
+
 def derive_stay_columns(bookings: DataFrame) -> DataFrame:
     """Add ``stay_nights`` and ``room_revenue_amount`` to every booking, any status.
 
     Bad rows keep their computed zero or negative nights.
     """
-    stay = nights(F.col("check_in_date"), F.col("check_out_date")).cast(STAY_NIGHTS)
-    return (bookings.withColumn("stay_nights", stay)
-            .withColumn("room_revenue_amount", (F.col("stay_nights") * F.col("agreed_nightly_rate")).cast(MONEY)))
+    return bookings.withColumns(stay_columns())
 
 
 def first_per_key(incoming: DataFrame, key: list[str], order_by: list[str]) -> DataFrame:

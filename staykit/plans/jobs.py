@@ -15,8 +15,8 @@ from staykit.functions.keys import whole_match
 from staykit.functions.time import instant_literal
 from staykit.operators import audit, derive, load, model
 from staykit.operators import rules as R
-from staykit.plans.store import TableStore
-from staykit.plans.validation import RULES, accepted, judge, mark, validate
+from staykit.plans.store import TableStore, new_version
+from staykit.plans.validation import RULES, accepted, judge, mark, validate, verdict_number, verdict_rules
 from staykit.session import pin
 from staykit.schema import (
     BOOKING_CHANNELS,
@@ -55,6 +55,30 @@ def _quarantine_rows(judged: DataFrame, run_at) -> DataFrame:
 
 # --- loading the core tables -----------------------------------------------------
 
+def _write_judged(store: TableStore, version: str, tables: dict[str, DataFrame], masters: dict[str, DataFrame] | None,
+                  now) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Judge and write each table once, in a folder for each verdict; set the rejected rows aside.
+
+    Returns the written rows with their broken rules, and the folders of the accepted ones.
+    """
+    paths: dict[str, str] = {}
+
+    def keep(table: str, judged: DataFrame) -> DataFrame:
+        columns, accepted_row = judged.columns, F.size(RULES) == 0
+        derived = load.stay_columns() if table == "bookings" else {}
+        rows = judged.withColumns({**{name: F.when(accepted_row, value) for name, value in derived.items()},
+                                   "verdict": verdict_number(table)}).drop(RULES)
+        path = store.write_table(version, table, rows, ["verdict"])
+        written = store.spark.read.schema(rows.schema).parquet(path).withColumn(RULES, verdict_rules(table, "verdict"))
+        paths[table] = f"{path}/verdict=0"
+        if written.where("verdict = 0").limit(1).count() == 0:
+            rows.drop("verdict").limit(0).write.mode("append").parquet(paths[table])
+        store.quarantine(table, _quarantine_rows(written.where("verdict <> 0").select(*columns), now))
+        return written.drop("verdict")
+
+    return validate(tables, masters, keep), paths
+
+
 def load_core_tables(spark: SparkSession, raw_root: str, store_root: str, now=None) -> DataFrame:
     """Load the six raw tables, validate every rule, write a new core version.
 
@@ -67,13 +91,9 @@ def load_core_tables(spark: SparkSession, raw_root: str, store_root: str, now=No
     """
     now = now or _utc_now()
     raw = {t: read_table(spark, raw_root, t) for t in CORE_TABLES}
-    verdicts = validate(raw)
-    store = TableStore(spark, store_root)
-    core = {t: accepted(judged) for t, judged in verdicts.items()}
-    core["bookings"] = load.derive_stay_columns(core["bookings"])
-    for t, judged in verdicts.items():
-        store.quarantine(t, _quarantine_rows(judged, now))
-    store.write_version(core)
+    store, version = TableStore(spark, store_root), new_version()
+    verdicts, paths = _write_judged(store, version, raw, None, now)
+    store.publish(version, paths)
     return _counts(verdicts)
 
 
@@ -92,17 +112,15 @@ def refresh_bookings_and_payments(spark: SparkSession, store_root: str, bookings
     if previous is None:
         raise ValueError(f"{store_root} has no published version with master data")
     masters = {t: store.read(t, previous) for t in MASTER_TABLES}
-    verdicts = validate({"bookings": bookings, "payments": payments}, accepted_parents=masters)
-    new_bookings = load.derive_stay_columns(accepted(verdicts["bookings"]))
-    history = new_bookings.select(
+    version = new_version()
+    verdicts, paths = _write_judged(store, version, {"bookings": bookings, "payments": payments}, masters, now)
+    history = accepted(verdicts["bookings"]).select(
         "booking_id", F.lit(None).cast("string").alias("previous_status"),
         F.col("booking_status").alias("new_status"), instant_literal(now).alias("changed_at"),
         F.lit(None).cast("long").alias("change_id"), F.lit("system").alias("change_source"),
         F.lit(None).cast("string").alias("change_reason"))
-    for t, judged in verdicts.items():
-        store.quarantine(t, _quarantine_rows(judged, now))
-    version = store.write_version({"bookings": new_bookings, "payments": accepted(verdicts["payments"]),
-                                   "booking_status_history": history}, keep_from=previous)
+    paths["booking_status_history"] = store.write_table(version, "booking_status_history", history)
+    store.publish(version, paths, keep_from=previous)
     out = None
     for t in ("bookings", "payments", "booking_status_history"):
         row = store.read(t, version).agg(F.count(F.lit(1)).alias("rows_written")).select(

@@ -10,9 +10,10 @@ Foreign keys are checked against the *accepted* parents, so a child of a rejecte
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staykit.operators import rules as R
@@ -110,12 +111,33 @@ def accepted(df: DataFrame) -> DataFrame:
     return df.filter(F.size(RULES) == 0).drop(RULES)
 
 
-def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def rule_names(table: str) -> list[str]:
+    """Every rule that ``judge`` and ``settle_self_reference`` may find broken in a table, in a fixed order."""
+    names = [name for name, _ in R.row_level_rules(table)] + [R.unique_rule(key) for key in UNIQUE_KEYS.get(table, ())]
+    names += ["unique:lower(email)"] if table == "guests" else ["overlap:room_stay"] if table == "bookings" else []
+    return names + [fk.rule for fk in FOREIGN_KEYS if fk.child == table]
+
+
+def verdict_number(table: str) -> Column:
+    """The broken rules of a row as a number with a bit for each of ``rule_names``; 0 means accepted."""
+    bits = [F.when(F.array_contains(RULES, name), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, name in enumerate(rule_names(table))]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def verdict_rules(table: str, number: str) -> Column:
+    """The rules that a verdict number stands for."""
+    names = F.array(*[F.lit(name) for name in rule_names(table)])
+    return F.filter(names, lambda _, i: F.call_function("shiftrightunsigned", F.col(number), i.cast("int")).bitwiseAND(F.lit(1)) == 1)
+
+
+def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame] | None = None,
+             keep: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Verdicts for each given table, parents first.
 
     ``accepted_parents`` supplies already-validated parent tables (for
     example stored master data) for tables not in ``tables``.  The payment
-    self-reference is settled by :func:`settle_self_reference`.
+    self-reference is settled by :func:`settle_self_reference`.  ``keep`` may store each judged table and return
+    what it stored, so that neither later tables nor the caller judge it again.
     """
     parents = dict(accepted_parents or {})
     verdicts: dict[str, DataFrame] = {}
@@ -126,6 +148,7 @@ def validate(tables: dict[str, DataFrame], accepted_parents: dict[str, DataFrame
         for fk in FOREIGN_KEYS:
             if fk.child == fk.parent == table:
                 judged = settle_self_reference(fk, judged)
+        judged = keep(table, judged) if keep else judged
         verdicts[table] = judged
         parents[table] = accepted(judged)
     return verdicts
