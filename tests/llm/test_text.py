@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -149,6 +150,21 @@ def test_content_inside_a_form_or_a_wrapper_named_like_furniture(wrap):
     assert html.main_text(PAGE % (wrap % (BODY + "<p>" + "More text, and more. " * 9))) == TEXT + "\n" + ("More text, and more. " * 9).strip()
 
 
+def test_heading_beside_the_text_of_an_unmarked_article():
+    entry = "".join(f"<p>{'Words of a sentence, and more of it. ' * 12}</p>" for _ in range(3))
+    page = PAGE % f"<div><div class='post'><h1>A heading of the article</h1><div class='entry'>{entry}</div></div><p>Elsewhere.</p></div>"
+    text = html.main_text(page).split("\n")
+    assert text[0] == "A heading of the article" and len(text) == 4
+
+
+@pytest.mark.parametrize("page", ["<div>a, b. " * 100_000, "<b>a " * 100_000, "<div>x" * 50_000 + "</p></i></section>" * 50_000,
+                                  "<article>" + "<ul><li>a" * 60_000, "<form><div class=ad>" * 30_000 + "text"])
+def test_very_long_malformed_pages_take_seconds(page):
+    start = time.monotonic()
+    html.main_text(page)
+    assert time.monotonic() - start < 20
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, "", "t"), (3, "u", "<p", "t"), (3, "u", "a < b", "t")],
                                   "page_id long, url string, html string, text string")
