@@ -18,14 +18,14 @@ def uuid_from_key(table: str, *key: Column) -> Column:
     Equal keys give equal ids on every run; a null key part gives a null id.
     """
     digest = F.md5(F.concat(F.lit(table), *[F.concat(F.lit("|"), k.cast("string")) for k in key]))
-    return F.concat_ws(
+    return F.when(digest.isNotNull(), F.concat_ws(
         "-",
         F.substring(digest, 1, 8),
         F.substring(digest, 9, 4),
         F.substring(digest, 13, 4),
         F.substring(digest, 17, 4),
         F.substring(digest, 21, 12),
-    )
+    ))
 
 
 def padded_reference(prefix: str, number: Column, width: int) -> Column:
