@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from staykit.functions.time import as_instant
 from staykit.operators import (
-    active_guests, audit, derive, drift, forecast, identity, load, matching, model, parties, pricing, quality, receivables, reports,
-    risk, survival, unmet_demand)
+    active_guests, audit, availability, derive, drift, forecast, identity, load, loyalty, matching, model, parties, pricing, quality,
+    receivables, reports, risk, survival, unmet_demand)
 from staykit.operators import rules as R
 from staykit.plans import jobs, upkeep
 from staykit.plans.store import TableStore
@@ -233,6 +233,21 @@ def cancellation_curve(spark, root):
         spark, root, "booking_channel", "booking_status", "cancelled_at", "check_in_date"))
 
 
+def guest_return_model(spark, root, cutoff="2026-01-01T00:00:00+00:00"):
+    """The chances given at ``cutoff`` beside who came back in the half-year after it."""
+    bookings, changes = _t(spark, root, "bookings"), _t(spark, root, FEED)
+    state = ["guest_id", "booking_status", "cancelled_at", "check_in_date"]
+    known = audit.apply_booking_changes(bookings, forecast.known_at(changes, cutoff), state)
+    back = loyalty.returning_guests(audit.apply_booking_changes(bookings, changes, state), as_instant(cutoff).date())
+    return loyalty.guest_return_model(known, cutoff).join(back.withColumn("back", F.lit(True)), "guest_id", "left").select(
+        "guest_id", "completed_stays", "return_probability", F.coalesce("back", F.lit(False)).alias("returned"))
+
+
+def rooms_free_for_stay(spark, root, first_arrival=dt.date(2025, 1, 1), last_arrival=dt.date(2025, 12, 31)):
+    return availability.rooms_free_for_stay(*read_tables(spark, root, "hotel_properties", "room_types", "rooms", "bookings").values(),
+                                            first_arrival, last_arrival)
+
+
 def booking_parties(spark, root):
     return parties.booking_parties(_current_bookings(
         spark, root, "guest_id", "property_id", "adults_count", "children_count", "check_in_date", "check_out_date",
@@ -445,6 +460,11 @@ def merge_duplicate_guests(spark, root, now=BATCH_TIME):
                                          _t(spark, root, "bookings"), now)
 
 
+def erase_inactive_guests(spark, root, since="2024-12-01T00:00:00+00:00", now=BATCH_TIME):
+    return upkeep.erase_inactive_guests(spark, scratch_path(spark, "guests"), _t(spark, root, "guests"), _t(spark, root, "bookings"),
+                                        _t(spark, root, FEED), since, now)
+
+
 def resolve_double_bookings(spark, root, now=BATCH_TIME):
     return upkeep.resolve_double_bookings(spark, scratch_path(spark, "bookings"), _current_bookings(spark, root),
                                           _t(spark, root, "rooms"), now)
@@ -489,7 +509,7 @@ def sql_twins() -> dict[str, str]:
     learned model, identity clusters and the write jobs' reports have none.
     """
     from staykit.operators import audit as A, derive as D, load as L, model as M, quality as Q
-    from staykit.operators import front_desk, knowledge, reports as P, rules as C, versions
+    from staykit.operators import front_desk, knowledge, privacy, reports as P, rules as C, versions
     return {
         "expand_room_inventory": D.EXPAND_ROOM_INVENTORY_SQL,
         "expand_recurring_slots": D.EXPAND_RECURRING_SLOTS_SQL,
@@ -550,6 +570,8 @@ def sql_twins() -> dict[str, str]:
         "cancellation_curve": survival.CANCELLATION_CURVE_SQL,
         "late_refund_alerts_stream": refunds.LATE_REFUND_ALERTS_SQL,
         "misspelt_guest_pairs": matching.MISSPELT_GUEST_PAIRS_SQL,
+        "rooms_free_for_stay": availability.ROOMS_FREE_FOR_STAY_SQL,
+        "erase_inactive_guests": privacy.ERASE_INACTIVE_GUESTS_SQL,
         "rate_against_last_sale": pricing.RATE_AGAINST_LAST_SALE_SQL,
         "daily_house_count": front_desk.daily_house_count_sql(A.APPLY_BOOKING_CHANGES_SQL),
     }

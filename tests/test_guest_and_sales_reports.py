@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staykit.operators import active_guests, drift, knowledge, matching, parties, pricing, survival, unmet_demand
+from staykit.operators import (active_guests, availability, drift, knowledge, loyalty, matching, parties, pricing, survival,
+                               unmet_demand)
 from staykit.plans import runs, upkeep
 from staykit.sources.tables import read_table
 from tests.conftest import spark_table
@@ -159,3 +160,37 @@ def test_drift_flags_a_shift_and_not_a_new_order(spark):
     assert moved["agreed_nightly_rate"] and not moved["booking_channel"]
     none = drift.booking_drift_check(frames[0], frames[3]).where(F.col("distance").isNull() & F.col("drifted").isNull() & (F.col("new_rows") == 0))
     assert none.count() == 7
+
+
+def test_free_rooms_need_one_gap_for_the_whole_stay(spark):
+    hotels = spark_table(spark, [(1, "NL-A", "A", "A", "NL", None, "EUR", True, START, START),
+                                 (2, "NL-B", "B", "B", "NL", None, "EUR", False, START, START)], "hotel_properties")
+    types = spark_table(spark, [(1, 1, "STD", "Standard", Decimal(90), 2, True), (2, 1, "OLD", "Old", Decimal(50), 2, False),
+                                (3, 2, "STD", "Standard", Decimal(90), 2, True)], "room_types")
+    rooms = spark_table(spark, [(1, 1, 1, "1", 1, True), (2, 1, 1, "2", 1, True), (3, 1, 1, "3", 1, False), (4, 1, 2, "4", 1, True),
+                                (5, 2, 3, "5", 1, True)], "rooms")
+    first = dt.date(2025, 1, 1)
+    # Room 1 is taken before the period, then on nights 2 and 3 by two stays at once; room 2 on night 5.  Others take nothing.
+    stays = [booking(1, room=1, check_in=-5, nights=5), booking(2, room=1, check_in=2, nights=1), booking(3, room=1, check_in=2, nights=2, hotel=2),
+             booking(4, room=2, check_in=5, nights=1), booking(5, room=2, check_in=3, nights=0), booking(6, room=2, check_in=1, status="cancelled")]
+    out = availability.rooms_free_for_stay(hotels, types, rooms, spark_table(spark, stays, "bookings"), first, first + dt.timedelta(days=9))
+    taken = {1: {2, 3}, 2: {5}}
+    want = {(1, 1, first + dt.timedelta(days=day), n, 2, sum(not taken[room] & set(range(day, day + n)) for room in taken))
+            for day in range(10) for n in range(1, 8)}
+    got = [tuple(r) for r in out.collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_chance_of_return_is_better_than_the_average_and_needs_no_later_rows(spark, sf001):
+    rows = runs.guest_return_model(spark, sf001).toPandas()
+    came, chance = rows["returned"].to_numpy(), rows["return_probability"].to_numpy()
+    share = came.mean()
+    assert rows["guest_id"].is_unique and (rows["completed_stays"] > 0).all() and 0 < chance.min() and chance.max() < 1
+    assert -np.log(np.where(came, chance, 1 - chance)).mean() < 0.95 * -(share * np.log(share) + (1 - share) * np.log(1 - share))
+
+
+def test_chance_of_return_without_earlier_years(spark):
+    stays = [booking(1, guest=1, status="checked_out"), booking(2, guest=None, status="checked_out"), booking(3, guest=2)]
+    got = loyalty.guest_return_model(spark_table(spark, stays, "bookings"), "2025-06-01").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 0.5)]
+    assert loyalty.guest_return_model(spark_table(spark, [], "bookings"), "2025-06-01").collect() == []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staykit.operators import audit, forecast, identity, repair, rooming
 from staykit.plans import runs, upkeep
 from staykit.plans.store import TableStore
+from staykit.schema import SCHEMAS
 from staykit.sources.tables import read_table
 from tests.conftest import spark_table
 
@@ -167,3 +168,36 @@ def test_forecast_beats_last_year_and_ignores_what_came_later(spark, sf001):
     assert error[0] < error[1] and error[2] >= 0
     changes = read_table(spark, sf001, "booking_changes")
     assert forecast.known_at(changes, cutoff).agg(F.max("received_at")).first()[0] < dt.datetime(2026, 7, 1)
+
+
+def test_erased_guests_lose_their_texts_once(spark, monkeypatch):
+    old, since = dt.datetime(2020, 1, 1), dt.datetime(2024, 12, 1)
+    guests = spark_table(spark, [
+        (1, "GST-1", "Ann", "Lee", "ann@example.com", None, "Gent", "BE", True, old, old),
+        (2, "GST-2", "Bo", "Roe", None, "+310000001", None, "NL", None, old, old),
+        (3, "GST-3", "Cy", "Poe", None, None, None, None, False, since, since),
+        (4, "GST-4", "Erased", "Erased", None, None, None, "NL", False, old, old)], "guests")
+
+    def of(guest, id, start, text):
+        row = booking(id, 1, 0, start, start + 2)
+        return (*row[:3], guest, *row[4:16], text, *row[17:])
+
+    rows = [of(1, 1, -400, "late arrival"), of(1, 2, -300, None), of(2, 3, -400, "cot"), of(2, 4, 0, None), of(None, 5, 0, "quiet room"),
+            *[of(1, i, -i, "no feathers") for i in range(410, 420)]]
+    bookings = spark_table(spark, rows, "bookings")
+    none = spark.createDataFrame([], SCHEMAS["booking_changes"])
+    for accounts in (2, upkeep.LARGE_ACCOUNTS):  # guest 1 has most bookings and is joined either way
+        monkeypatch.setattr(upkeep, "LARGE_ACCOUNTS", accounts)
+        store = fresh()
+        after = {r["guest_id"]: r for r in upkeep.erase_inactive_guests(spark, store, guests, bookings, none, since, NOW).collect()}
+        assert [after[i]["last_name"] for i in (1, 2, 3, 4)] == ["Erased", "Roe", "Poe", "Erased"]
+        assert [after[i]["updated_at"] == NOW for i in (1, 2, 3, 4)] == [True, False, False, False]
+        assert (after[1]["email"], after[1]["city"], after[1]["marketing_consent"], after[1]["country_code"]) == (None, None, False, "BE")
+        stored = TableStore(spark, store).read("bookings")
+        by_id = {r["booking_id"]: r for r in stored.collect()}
+        assert len(by_id) == len(rows) == stored.count()
+        assert [by_id[i]["special_requests"] for i in (1, 2, 3, 4, 5, 410)] == [None, None, "cot", None, "quiet room", None]
+        assert [by_id[i]["updated_at"] == NOW for i in (1, 2, 3, 4, 5, 410)] == [True, False, False, False, False, True]
+        again = upkeep.erase_inactive_guests(spark, store, TableStore(spark, store).read("guests"), stored, none, since, dt.datetime(2027, 1, 1))
+        assert {r["guest_id"]: r for r in again.collect()} == after
+        assert {r["booking_id"]: r for r in TableStore(spark, store).read("bookings").collect()} == by_id
