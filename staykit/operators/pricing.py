@@ -1,4 +1,4 @@
-"""Nightly rates beside the last one sold."""
+"""Nightly rates beside the last one sold, and beside the usual ones."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ from pyspark.sql.window import Window
 
 from staykit.functions.money import exact_ratio
 from staykit.functions.sql_text import ratio
+from staykit.schema import INACTIVE_STATUSES
+
+# Rates more than so many spreads from the usual one are reported.
+FAR_RATE = 5
+LEAST_SPREAD = 0.05
+# The standard deviation of normal values, as a multiple of their median distance from the median.
+NORMAL_SPREAD = 1.4826
 
 MARKET = ["property_id", "room_type_id", "currency_code", "stay_month"]
 
@@ -35,7 +42,35 @@ def rate_against_last_sale(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
                         exact_ratio(100 * (rate - last), last, 2, 18, num_scale=2, den_scale=2).alias("rate_change_pct"))
 
 
-# --- SQL twin (DuckDB), used as an independent check of the function above ---------------
+def room_rate_outliers(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Bookings whose nightly rate is far from the usual one of their room type, stay month and currency, with what that costs.
+
+    The usual rate is the median, and a rate is far from it by more than ``FAR_RATE`` spreads.  The spread is the median
+    distance from the usual rate, scaled to a standard deviation, but at least ``LEAST_SPREAD`` of the usual rate, so that
+    months with one fixed price don't report every discount.  ``lost_revenue`` is negative for rates that are too high.
+    Called-off bookings, stays without a night and rooms that are not in ``rooms`` take no part.
+
+    Medians come from counts per rate, of which there are few however many bookings a month has.
+    """
+    month = F.trunc("check_in_date", "month").alias("stay_month")
+    rates = (bookings.where(~F.col("booking_status").isin(*INACTIVE_STATUSES) & (F.col("check_out_date") > F.col("check_in_date")))
+             .join(rooms.select("room_id", "room_type_id"), "room_id")
+             .select("booking_id", "room_type_id", month, F.upper("currency_code").alias("currency_code"), "agreed_nightly_rate",
+                     F.col("agreed_nightly_rate").cast("double").alias("rate"),
+                     F.datediff("check_out_date", "check_in_date").alias("n_nights")))
+    group = ["room_type_id", "stay_month", "currency_code"]
+    counts = rates.where("rate is not null").groupBy(*group, "rate").agg(F.count("*").alias("n"))
+    usual = counts.groupBy(*group).agg(F.percentile("rate", 0.5, F.col("n")).alias("usual_rate"))
+    distance = F.abs(F.col("rate") - F.col("usual_rate"))
+    spreads = (counts.join(usual, group).groupBy(*group, "usual_rate")
+               .agg((F.percentile(distance, 0.5, F.col("n")) * NORMAL_SPREAD).alias("spread"))
+               .withColumn("spread", F.greatest("spread", F.col("usual_rate") * LEAST_SPREAD)))
+    return (rates.join(spreads, group).where(distance > F.col("spread") * FAR_RATE)
+            .select("booking_id", *group, "agreed_nightly_rate", "usual_rate", "spread",
+                    ((F.col("usual_rate") - F.col("rate")) * F.col("n_nights")).alias("lost_revenue")))
+
+
+# --- SQL twins (DuckDB), used as independent checks of the functions above --------------
 
 RATE_AGAINST_LAST_SALE_SQL = f"""
 WITH s AS (
@@ -50,3 +85,16 @@ SELECT booking_id, agreed_nightly_rate, last_booking_id, last_nightly_rate, CASE
        {ratio("100 * (agreed_nightly_rate - last_nightly_rate) * 100", "last_nightly_rate * 100", 2, 0, "DECIMAL(18,2)")} END AS rate_change_pct
 FROM p WHERE n = 1
 """
+
+ROOM_RATE_OUTLIERS_SQL = """
+WITH rates AS (
+  SELECT booking_id, room_type_id, CAST(date_trunc('month', check_in_date) AS DATE) AS stay_month, upper(currency_code) AS currency_code, agreed_nightly_rate,
+         CAST(agreed_nightly_rate AS DOUBLE) AS rate, check_out_date - check_in_date AS n_nights
+  FROM bookings JOIN rooms USING (room_id)
+  WHERE booking_status NOT IN ('cancelled', 'no_show') AND check_out_date > check_in_date),
+usual AS (SELECT room_type_id, stay_month, currency_code, median(rate) AS usual_rate FROM rates GROUP BY ALL),
+spreads AS (SELECT room_type_id, stay_month, currency_code, usual_rate, greatest(median(abs(rate - usual_rate)) * 1.4826, usual_rate * 0.05) AS spread
+            FROM rates JOIN usual USING (room_type_id, stay_month, currency_code) GROUP BY room_type_id, stay_month, currency_code, usual_rate)
+SELECT booking_id, room_type_id, stay_month, currency_code, agreed_nightly_rate, usual_rate, spread, (usual_rate - rate) * n_nights AS lost_revenue
+FROM rates JOIN spreads USING (room_type_id, stay_month, currency_code) WHERE abs(rate - usual_rate) > spread * 5
+"""

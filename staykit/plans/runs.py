@@ -19,7 +19,7 @@ from staykit.operators import (
     active_guests, audit, availability, derive, drift, forecast, identity, load, loyalty, matching, model, parties, pricing, quality,
     receivables, reports, risk, survival, unmet_demand)
 from staykit.operators import rules as R
-from staykit.plans import jobs, upkeep
+from staykit.plans import buckets, jobs, upkeep
 from staykit.plans.store import TableStore
 from staykit.plans.validation import accepted
 from staykit.schema import CORE_TABLES, spec
@@ -258,6 +258,10 @@ def rate_against_last_sale(spark, root):
     return pricing.rate_against_last_sale(_t(spark, root, "bookings"), _t(spark, root, "rooms"))
 
 
+def room_rate_outliers(spark, root):
+    return pricing.room_rate_outliers(_t(spark, root, "bookings"), _t(spark, root, "rooms"))
+
+
 def active_guests_any_period(spark, root, start="2023-01-01", end="2024-12-01"):
     days = upkeep.write_guest_days(spark, scratch_path(spark, "guest_days"), _t(spark, root, "bookings"))
     return active_guests.active_guests(days, active_guests.month_runs(spark, start, end))
@@ -279,6 +283,12 @@ def payment_reconciliation(spark, root):
     return quality.payment_reconciliation(_t(spark, root, "bookings"), _t(spark, root, "payments"))
 
 
+def reconcile_bucketed_ledger(spark, root):
+    path = scratch_path(spark, "ledger")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    return quality.payment_reconciliation(*buckets.write_ledger(spark, _t(spark, root, "bookings"), _t(spark, root, "payments"), name, path))
+
+
 def missing_refunds(spark, root):
     return quality.missing_refunds(_t(spark, root, "bookings"), _t(spark, root, "payments"))
 
@@ -539,6 +549,8 @@ def sql_twins() -> dict[str, str]:
         "channel_mix_by_month": P.CHANNEL_MIX_BY_MONTH_SQL,
         "guest_lifetime_value_by_cohort": P.GUEST_LIFETIME_VALUE_BY_COHORT_SQL,
         "room_type_occupancy": P.ROOM_TYPE_OCCUPANCY_SQL,
+        "reconcile_bucketed_ledger": Q.PAYMENT_RECONCILIATION_SQL,
+        "room_rate_outliers": pricing.ROOM_RATE_OUTLIERS_SQL,
         "payment_reconciliation": Q.PAYMENT_RECONCILIATION_SQL,
         "missing_refunds": Q.MISSING_REFUNDS_SQL,
         "overlapping_stays": Q.OVERLAPPING_STAYS_SQL,

@@ -194,3 +194,23 @@ def test_chance_of_return_without_earlier_years(spark):
     got = loyalty.guest_return_model(spark_table(spark, stays, "bookings"), "2025-06-01").collect()
     assert [tuple(r) for r in got] == [(1, 1, 0.5)]
     assert loyalty.guest_return_model(spark_table(spark, [], "bookings"), "2025-06-01").collect() == []
+
+
+def test_rates_far_from_the_usual_one_are_reported(spark):
+    rooms = spark_table(spark, [(1, 1, 1, "1", 1, True), (2, 1, 2, "2", 1, True)], "rooms")
+    stays = [*[booking(i, rate=str(98 + i)) for i in range(5)], booking(5, rate="10.00", nights=3), booking(6, rate="400"), booking(7, rate="120"),
+             booking(8, rate="1", status="cancelled"), booking(9, rate="1", currency="GBP"), booking(10, rate="1", room=2), booking(11, rate="1", room=3)]
+    got = pricing.room_rate_outliers(spark_table(spark, stays, "bookings"), rooms).collect()
+    # The usual rate is 100.5; the distances from it are 0.5, 0.5, 1.5, 1.5, 2.5, 19.5, 90.5 and 299.5, so the least spread applies.
+    assert {r["booking_id"]: (r["usual_rate"], r["spread"], r["lost_revenue"]) for r in got} == {
+        5: (100.5, 100.5 * 0.05, 271.5), 6: (100.5, 100.5 * 0.05, -599.0)}
+
+
+def test_ledger_in_buckets_is_reconciled_without_a_shuffle(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = runs.reconcile_bucketed_ledger(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Exchange" in runs.payment_reconciliation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
