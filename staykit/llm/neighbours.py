@@ -76,7 +76,7 @@ def nearest_neighbours(vectors: DataFrame, query_filter: str, k: int = 5, verifi
 
     Rows without an id, and vectors that are null, zero, or hold null or non-finite components, take no
     part; repeated rows count once; vectors of different lengths are never compared.  A query without
-    other rows has no result.
+    other rows has no result, and an empty table gives none.  Other columns are ignored.
     """
     usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     rows = (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))

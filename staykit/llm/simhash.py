@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     Documents whose fingerprints differ in at most ``radius`` bits belong together, as do those
     linked through others; ``component_id`` is the smallest ``doc_id`` of the group.  Equal
     fingerprints are compared once.  Null and blank texts share the fingerprint 0.
-    A row without ``doc_id`` stays, in the group of its fingerprint.
+    A row without ``doc_id`` stays, in the group of its fingerprint, and so does each row of a repeated id.
+    Other columns are ignored; an empty table gives no rows.
     """
     rows = pin(fingerprints(docs, shingle_words))
     nodes = pin(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
