@@ -90,6 +90,14 @@ def test_passages_of_common_phrases_are_found(spark):
     assert {(i + 1, i) for i in range(200, 280, 2)} <= found
 
 
+def test_stretches_with_moved_or_missing_words_are_compared():
+    rng = random.Random(3)
+    passage = words(rng, 50).split()
+    for other in (passage[:20] + passage[22:], passage[25:] + passage[:25], [*passage[:30], "new", *passage[30:]]):
+        left, right = (passages.shingle_hashes(f"{words(rng, 40)} {' '.join(part)} {words(rng, 40)}") for part in (passage, other))
+        assert [found[:2] for found in passages.shared_passages(left, right, 46, 0.8)] == [(40, 86)]
+
+
 def test_neighbours_find_most_of_brute_force(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
     ids, vectors = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows], float)
