@@ -118,6 +118,16 @@ def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _own_stage(violations: DataFrame) -> DataFrame:
+    """Spread the violations anew, so that the joins that find them run in a stage of their own.
+
+    All joins of a union would share one stage, where Spark merges the input of
+    each into one or two tasks, each holding millions of keys in memory.  Alone
+    in its stage, a join is spread over all cores.
+    """
+    return violations.hint("rebalance")
+
+
 def check_not_null(tables: Tables) -> DataFrame:
     """Rows where a required column is null; one row per null column."""
     return _union(_violations(t, df, not_null_rules(t)) for t, df in tables.items())
@@ -174,7 +184,7 @@ def check_unique(tables: Tables) -> DataFrame:
             frames.append(df.join(duplicate_keys(df, key), list(key), "left_semi")
                           .select(F.lit(t).alias("table_name"), F.lit(unique_rule(key)).alias("rule"),
                                   _row_key(t)))
-    return _union(frames)
+    return _union(map(_own_stage, frames))
 
 
 def duplicate_emails(guests: DataFrame) -> DataFrame:
@@ -219,7 +229,7 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
             frames.append(missing_parent(fk, tables[fk.child], tables[fk.parent])
                           .select(F.lit(fk.child).alias("table_name"), F.lit(fk.rule).alias("rule"),
                                   _row_key(fk.child)))
-    return _union(frames)
+    return _union(map(_own_stage, frames))
 
 
 # --- overlapping stays --------------------------------------------------------
@@ -320,12 +330,12 @@ def validate_core_tables(tables: Tables) -> DataFrame:
         _union(_violations(t, df, row_level_rules(t)) for t, df in tables.items()),
         check_unique(tables),
         check_foreign_keys(tables),
-        check_unique_email(tables["guests"]).select(
+        _own_stage(check_unique_email(tables["guests"]).select(
             F.lit("guests").alias("table_name"), F.lit("unique:lower(email)").alias("rule"),
-            F.col("guest_id").cast("string").alias("row_key")),
-        check_no_overlap(tables["bookings"]).select(
+            F.col("guest_id").cast("string").alias("row_key"))),
+        _own_stage(check_no_overlap(tables["bookings"]).select(
             F.lit("bookings").alias("table_name"), F.lit("overlap:room_stay").alias("rule"),
-            F.col("booking_id").cast("string").alias("row_key")),
+            F.col("booking_id").cast("string").alias("row_key"))),
     ]
     return (_union(frames).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
             .orderBy("table_name", "rule"))

@@ -94,6 +94,23 @@ def test_unique_reference_and_email(spark, clean):
     assert sorted(r["guest_id"] for r in R.check_unique_email(guests).collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("check", [R.check_unique, R.check_foreign_keys, R.validate_core_tables])
+def test_each_key_rule_joins_in_its_own_stage(clean, capsys, check):
+    # In one stage with the other joins of a union, a join gets one or two tasks for all its keys.
+    check(clean).explain()
+    above, joins = [], 0
+    for line in capsys.readouterr().out.splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        above = [(d, o) for d, o in above if d < depth]
+        if "Join " in operator:
+            joins += 1
+            assert next(o for _, o in reversed(above) if o.startswith(("Union", "Exchange", "BroadcastExchange", "SortMergeJoin",
+                                                                        "BroadcastHashJoin"))) != "Union", operator
+        above.append((depth, operator))
+    assert joins >= 12
+
+
 def test_composite_foreign_key(spark, clean):
     wrong = _booking(9, 201, 1, 1, T0, dt.date(2024, 3, 1), dt.date(2024, 3, 2), "confirmed", "direct", "1.00")
     tables = dict(clean, bookings=clean["bookings"].unionByName(spark_table(spark, [wrong], "bookings")))
